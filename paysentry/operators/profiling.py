@@ -144,39 +144,44 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ("id_user",)) -> l
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise-complete rows.
 
-    One aggregation computes, for each unordered pair, the co-moment sums with
-    ``regr_sxy``/``regr_sxx``/``regr_syy`` (which skip rows where either value is
-    null); both orders are emitted from the same numbers, so the matrix is exactly
-    symmetric.  A constant column or fewer than two rows gives null.
+    Each row is expanded into one (col_a, col_b, x, y) entry per unordered pair and the
+    co-moment sums ``regr_sxx``/``regr_syy``/``regr_sxy`` are aggregated per pair (they
+    skip entries where either value is null).  The aggregation pre-aggregates on every
+    task into one buffer per pair, so only pairs x tasks rows are shuffled, and the
+    plan stays small however many columns are profiled.  Both orders are emitted from
+    the same sums, so the matrix is exactly symmetric; a constant column or fewer than
+    two rows gives null.
     """
     cols = columns or numeric_columns(df)
     cast = {c: F.col(c).cast("double") for c in cols}
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            k = len(pairs)
-            pairs.append((a, b))
-            aggs += [
-                F.regr_count(cast[b], cast[a]).alias(f"n{k}"),
-                F.regr_sxx(cast[b], cast[a]).alias(f"xx{k}"),
-                F.regr_syy(cast[b], cast[a]).alias(f"yy{k}"),
-                F.regr_sxy(cast[b], cast[a]).alias(f"xy{k}"),
-            ]
-    sums = df.agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{k}") >= 2) & (F.col(f"xx{k}") > 0) & (F.col(f"yy{k}") > 0)
-        if a == b:
-            corr = F.when(ok, F.lit(1.0))
-        else:
-            corr = F.when(ok, F.col(f"xy{k}") / F.sqrt(F.col(f"xx{k}") * F.col(f"yy{k}")))
-            corr = F.when(corr > 1.0, F.lit(1.0)).when(corr < -1.0, F.lit(-1.0)).otherwise(corr)
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), corr.alias("corr")))
-    return sums.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.corr")
+    pairs = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
+    entries = F.array(
+        *[
+            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), cast[a].alias("x"), cast[b].alias("y"))
+            for a, b in pairs
+        ]
+    )
+    long = df.select(F.explode(entries).alias("e")).select("e.*")
+    sums = long.groupBy("col_a", "col_b").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxx("y", "x").alias("xx"),
+        F.regr_syy("y", "x").alias("yy"),
+        F.regr_sxy("y", "x").alias("xy"),
+    )
+    ok = (F.col("n") >= 2) & (F.col("xx") > 0) & (F.col("yy") > 0)
+    r = F.col("xy") / F.sqrt(F.col("xx") * F.col("yy"))
+    r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    corr = F.when(ok, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(r))
+    both = sums.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("col_a").alias("col_a"), F.col("col_b").alias("col_b"), corr.alias("corr")),
+                F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), corr.alias("corr")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    # The diagonal appears twice; keep one copy.
+    return both.dropDuplicates(["col_a", "col_b"])
 
 
 def top_label_correlations(corr: DataFrame, label: str = "is_fraud", k: int = 10) -> DataFrame:

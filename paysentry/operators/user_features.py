@@ -61,26 +61,24 @@ def user_activity(transactions: DataFrame) -> DataFrame:
     ``first_attempt`` (a struct of the first attempt's countries and categories).
     """
     amount = nan_to_null("amount")
-    first = F.struct(
-        "card_country", "payment_country", "card_type", "transaction_type"
-    )
-    agg = (
-        transactions.where(F.col("id_user").isNotNull())
-        .groupBy("id_user")
-        .agg(
-            F.count(F.lit(1)).alias("trans_count"),
-            F.coalesce(F.sum(amount), F.lit(0.0)).alias("total_amount"),
-            F.avg(amount).alias("mean_amount"),
-            F.count_if(F.col("status") == F.lit(FAIL_STATUS)).alias("fail_count"),
-            F.count_if(F.col("status") == F.lit(SUCCESS_STATUS)).alias("success_count"),
-            F.count_distinct("card_mask_hash").alias("unique_cards"),
-            F.count_distinct("payment_country").alias("unique_pay_countries"),
-            F.count_distinct("error_group").alias("unique_error_groups"),
-            F.min("timestamp_tr").alias("first_trans_time"),
-            F.max("timestamp_tr").alias("last_trans_time"),
-            F.min_by(first, first_attempt_order()).alias("first_attempt"),
-        )
+    first = F.struct("card_country", "payment_country", "card_type", "transaction_type")
+    known = transactions.where(F.col("id_user").isNotNull())
+    # Fixed-width buffers only, so Spark can hash-aggregate (and pre-aggregate) them.
+    totals = known.groupBy("id_user").agg(
+        F.count(F.lit(1)).alias("trans_count"),
+        F.coalesce(F.sum(amount), F.lit(0.0)).alias("total_amount"),
+        F.avg(amount).alias("mean_amount"),
+        F.count_if(F.col("status") == F.lit(FAIL_STATUS)).alias("fail_count"),
+        F.count_if(F.col("status") == F.lit(SUCCESS_STATUS)).alias("success_count"),
+        F.count_distinct("card_mask_hash").alias("unique_cards"),
+        F.count_distinct("payment_country").alias("unique_pay_countries"),
+        F.count_distinct("error_group").alias("unique_error_groups"),
+        F.min("timestamp_tr").alias("first_trans_time"),
+        F.max("timestamp_tr").alias("last_trans_time"),
     )
+    # The first attempt keeps text values, so it is its own (sort-based) aggregation.
+    firsts = known.groupBy("id_user").agg(F.min_by(first, first_attempt_order()).alias("first_attempt"))
+    agg = totals.join(firsts, "id_user")
     return agg.withColumn(
         "success_rate",
         F.col("success_count") / F.greatest(F.col("trans_count"), F.lit(1)),

@@ -94,3 +94,16 @@ def transaction_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = store.publish(both, job_dir(spark, data_dir, "attempt_features"), ["split"])
     return spark.read.parquet(path).select(*tf.FEATURE_TABLE_COLUMNS)
+
+
+def feature_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the train user feature table as a CSV folder with a header and read it
+    back with the table's declared schema."""
+    from paysentry.sources import csv
+    from paysentry.sources.store import new_version
+
+    table = feature_table(spark, data_dir, "train")
+    path = job_dir(spark, data_dir, "csv_export", f"train_features-{new_version()}")
+    csv.write_csv(table, path)
+    # Only empty fields are missing in this export; text such as 'NA' is data.
+    return csv.read_csv_typed(spark, path, table.schema, null_tokens=[""])

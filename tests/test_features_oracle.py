@@ -30,3 +30,15 @@ def test_feature_job_matches_reference(spark, job, reference, folder):
     data_dir = os.path.join(data_root(), folder)
     n = assert_same_rows(job(spark, data_dir), data_dir, reference)
     assert n > 0
+
+
+def test_csv_round_trip_matches_feature_table(spark, odd):
+    from paysentry.plans import features_sql
+
+    assert assert_same_rows(q.feature_csv_round_trip(spark, odd), odd, features_sql.TRAIN_FEATURE_TABLE_SQL) > 0
+
+
+def test_encode_features_matches_reference(spark, sf001):
+    from paysentry.plans import models, models_sql
+
+    assert assert_same_rows(models.encode_features(spark, sf001), sf001, models_sql.ENCODE_FEATURES_SQL) > 0
