@@ -285,3 +285,13 @@ def transaction_feature_table(
         F.lit(split).alias("split"),
     )
     return df.select(*FEATURE_TABLE_COLUMNS)
+
+
+def sort_user_time(df: DataFrame, tie: str = "id_tr") -> DataFrame:
+    """Attempts in user, then time order (missing users and times last, ties by ``tie``).
+
+    Only for ordered output such as an export; the feature jobs never need a global sort.
+    """
+    return df.orderBy(
+        F.col("id_user").asc_nulls_last(), F.col("timestamp_tr").asc_nulls_last(), F.col(tie).asc()
+    )
