@@ -40,10 +40,10 @@ def _score_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
 def roc_auc(scored: DataFrame, label: str = "is_fraud", score: str = "score", buckets: int = 4096) -> DataFrame:
     """Exact ROC-AUC with ties counting one half; one row (auc, n_pos, n_neg).
 
-    Scores are first counted per distinct value.  Negatives below each value are a
-    prefix sum, computed per score bucket (``buckets`` quantile-free hash of the
-    value's rank range: floor of a monotone map of the score) plus the totals of all
-    lower buckets, so no window ever spans all distinct scores in one task.
+    Scores are first counted per distinct value.  The negatives below each value are a
+    two-level prefix sum: the totals of all lower score buckets (a small table of at
+    most ``buckets`` rows) plus a running sum inside the value's own bucket, so no
+    window ever spans all distinct scores in one task.
     """
     counts = _score_counts(scored, label, score)
     # Monotone bucket of the score: scores are compared as doubles; a logistic squash

@@ -19,6 +19,8 @@ from paysentry.sources import store
 from paysentry.workspace import dataset_tag, job_dir
 
 DEFAULT_PARAMS = BoostingParams()
+# Bump when training or the saved layout changes, so older runs are not reused.
+TRAINING_FORMAT = 2
 
 
 def models_dir(spark: SparkSession, data_dir: str) -> str:
@@ -26,7 +28,7 @@ def models_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def _settings(data_dir: str) -> dict:
-    return {"data": dataset_tag(data_dir)}
+    return {"data": dataset_tag(data_dir), "format": TRAINING_FORMAT}
 
 
 def trained_models(
