@@ -19,6 +19,7 @@ from paysentry.functions.columns import (
     log1p_or_null,
     nan_to_null,
 )
+from paysentry.operators.skew import salted_lookup
 
 BOX_FEATURES = [
     ("log1p_total_amount", "total_amount", True),
@@ -209,7 +210,7 @@ def fraud_rate_by_email_domain(users: DataFrame) -> DataFrame:
 
 def _labelled_attempts(users: DataFrame, transactions: DataFrame) -> DataFrame:
     """Attempts of known users with the user's label (an inner join on the user key)."""
-    return transactions.join(users.select("id_user", "is_fraud", "reg_country"), "id_user", "inner")
+    return salted_lookup(transactions, users.select("id_user", "is_fraud", "reg_country"), "id_user", "inner")
 
 
 def fraud_rate_by_hour(users: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -232,7 +233,7 @@ def decline_reason_profile(users: DataFrame, transactions: DataFrame) -> DataFra
     a = transactions.where(F.col("error_group").isNotNull()).withColumn(
         "reason", F.lower(strip_ws("error_group"))
     )
-    a = a.join(users.select("id_user", "is_fraud"), "id_user", "left")
+    a = salted_lookup(a, users.select("id_user", "is_fraud"), "id_user", "left")
     out = a.groupBy("reason").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_distinct("id_user").alias("users"),
@@ -330,7 +331,7 @@ def key_integrity(users: DataFrame, transactions: DataFrame, split: str) -> Data
     per_user = users.groupBy("id_user").agg(F.count(F.lit(1)).alias("k"))
     dup = rows(per_user, {"duplicate_user_id": F.sum(F.when(F.col("k") > 1, F.col("k")))})
     known = users.select("id_user", "timestamp_reg", F.lit(True).alias("_known")).dropDuplicates(["id_user"])
-    t = transactions.join(known, "id_user", "left")
+    t = salted_lookup(transactions, known, "id_user", "left")
     attempt_checks = rows(
         t,
         {

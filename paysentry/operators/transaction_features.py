@@ -42,6 +42,7 @@ from paysentry.functions.columns import (
     seconds_between,
     unicode_digit_count,
 )
+from paysentry.operators.skew import salted_lookup
 from paysentry.sources.tables import TRANSACTION_COLUMNS
 
 HISTORY_COLUMNS = [
@@ -240,7 +241,7 @@ def time_amount_columns(user_mean: str = "user_mean_amount") -> list:
 
 def join_users(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Each attempt with its user's attribute columns (null when the user is unknown)."""
-    return transactions.join(users.select("id_user", *USER_ATTRIBUTE_COLUMNS), "id_user", "left")
+    return salted_lookup(transactions, users.select("id_user", *USER_ATTRIBUTE_COLUMNS), "id_user", "left")
 
 
 def txn_identity_geo_features(users: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -274,7 +275,7 @@ def transaction_feature_table(
     """Every attempt of one split with its user's columns and the twenty features."""
     hist = attempt_history(transactions, users, bucket_seconds)
     cards = users_per_card(transactions)
-    df = hist.join(cards, "card_mask_hash", "left")
+    df = salted_lookup(hist, cards, "card_mask_hash", "left")
     df = df.withColumn("amount", nan_to_null("amount"))
     df = fill_unknown_text(df)
     df = df.select(
