@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paysentry.operators.skew import hot_keys, salted_lookup
 from paysentry.workspace import ensure_checkpoint_dir
 
 
@@ -107,12 +108,20 @@ def card_user_components(
     )
     users = transactions.where(F.col("id_user").isNotNull()).select("id_user").distinct()
     labels = users.select("id_user", F.col("id_user").alias("component"))
+    # A placeholder card links a huge number of users and a check account uses many
+    # cards: both joins spread those keys over salted sub-keys (lists computed once).
+    hot_users = hot_keys(edges, "id_user").cache()
+    hot_cards = hot_keys(edges, "card_mask_hash").cache()
     for i in range(max_iterations):
         card_label = (
-            edges.join(labels, "id_user").groupBy("card_mask_hash").agg(F.min("component").alias("cl"))
+            salted_lookup(edges, labels, "id_user", "inner", hot=hot_users)
+            .groupBy("card_mask_hash")
+            .agg(F.min("component").alias("cl"))
         )
-        pulled = edges.join(card_label, "card_mask_hash").groupBy("id_user").agg(
-            F.min("cl").alias("cl")
+        pulled = (
+            salted_lookup(edges, card_label, "card_mask_hash", "inner", hot=hot_cards)
+            .groupBy("id_user")
+            .agg(F.min("cl").alias("cl"))
         )
         new_labels = labels.join(pulled, "id_user", "left").select(
             "id_user", F.least("component", F.coalesce("cl", "component")).alias("component")

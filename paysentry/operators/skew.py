@@ -41,12 +41,14 @@ def salted_lookup(
     salts: int = 64,
     max_hot_keys: int = 256,
     fraction: float = 0.01,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(table, key, how)`` for a ``table`` with at most one row per key, with
-    the rows of hot keys spread over ``salts`` tasks."""
+    the rows of hot keys spread over ``salts`` tasks.  ``hot`` may pass a key list from
+    :func:`hot_keys` computed once for repeated joins."""
     if how not in ("left", "inner"):
         raise ValueError("salted_lookup supports left and inner joins")
-    hot = F.broadcast(hot_keys(rows, key, max_hot_keys, fraction))
+    hot = F.broadcast(hot if hot is not None else hot_keys(rows, key, max_hot_keys, fraction))
     salt = F.when(
         F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))
     ).otherwise(F.lit(0))
