@@ -76,6 +76,60 @@ def class_distribution(users: DataFrame, label: str = "is_fraud") -> DataFrame:
     return counts.select(label, "n", (F.lit(100.0) * F.col("n") / total).alias("pct"))
 
 
+def exact_quantiles(
+    long: DataFrame, keys: list[str], probs: list[float], value: str = "v", buckets: int = 1000
+) -> DataFrame:
+    """Exact quantiles per group, interpolating linearly between the order statistics
+    at positions floor and ceil of (n - 1) x p, without holding a group in one task.
+
+    Approximate quantiles (at most ``buckets`` edges per group, a bounded table) cut
+    each group's values into ordered buckets; bucket sizes give every bucket's rank
+    offset, and only the few buckets that hold a needed order statistic are sorted.
+    Returns one row per group with ``n`` and one column ``q<i>`` per probability.
+    """
+    probs_grid = F.array(*[F.lit(k / buckets) for k in range(1, buckets)])
+    edges = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, probs_grid, buckets * 10).alias("_edges")
+    )
+    placed = long.join(F.broadcast(edges), keys).select(
+        *keys, value, F.size(F.filter("_edges", lambda e: e < F.col(value))).alias("_b")
+    )
+    sizes = placed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_b", "_c", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    # Needed ranks (0-based) per group: floor and ceil of (n - 1) p for every p.
+    ranks = edges.select(
+        *keys,
+        F.explode(
+            F.array(
+                *[
+                    F.floor((F.col("n") - 1) * F.lit(p)).cast("long")
+                    for p in probs
+                ]
+                + [F.ceil((F.col("n") - 1) * F.lit(p)).cast("long") for p in probs]
+            )
+        ).alias("_r"),
+    ).distinct()
+    wanted = ranks.join(offsets, keys).where(
+        (F.col("_r") >= F.col("_off")) & (F.col("_r") < F.col("_off") + F.col("_c"))
+    )
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy(value)
+    chosen = (
+        placed.join(F.broadcast(wanted.select(*keys, "_b", "_off").distinct()), [*keys, "_b"])
+        .select(*keys, value, (F.col("_off") + F.row_number().over(in_bucket) - 1).alias("_r"))
+        .join(F.broadcast(wanted.select(*keys, "_r")), [*keys, "_r"])
+    )
+    stats = chosen.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_r", value))).alias("_at"))
+    out = edges.select(*keys, "n").join(stats, keys)
+    cols = []
+    for i, p in enumerate(probs):
+        pos = (F.col("n") - 1) * F.lit(p)
+        lo = F.element_at("_at", F.floor(pos).cast("long"))
+        hi = F.element_at("_at", F.ceil(pos).cast("long"))
+        cols.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(f"q{i}"))
+    return out.select(*keys, "n", *cols)
+
+
 def box_stats(
     features: DataFrame,
     label: str = "is_fraud",
@@ -85,26 +139,23 @@ def box_stats(
 ) -> DataFrame:
     """Box-plot statistics per (feature, label): quartiles, whiskers and outlier count.
 
-    Exact quartiles interpolate linearly between order statistics (``percentile``);
-    ``approximate=True`` uses ``percentile_approx``, whose memory does not grow with
-    the number of distinct values.  Whiskers are the most extreme values within
-    1.5 IQR of the quartiles; values outside are outliers.
+    Exact quartiles interpolate linearly between order statistics (``exact_quantiles``);
+    ``approximate=True`` uses ``percentile_approx`` and returns values of the group
+    whose rank is within 1/accuracy of the target.  Whiskers are the most extreme values
+    within 1.5 IQR of the quartiles; values outside are outliers.
     """
     pairs = [(name, log1p_or_null(src) if logged else F.col(src).cast("double")) for name, src, logged in spec]
     long = _long(features, [label], pairs, "feature", "v").where(F.col("v").isNotNull())
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    keys = ["feature", label]
     if approximate:
-        q = F.percentile_approx("v", probs, accuracy)
+        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        quart = long.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probs, accuracy).alias("q")
+        ).select(*keys, "n", *[F.col("q")[i].cast("double").alias(f"q{i}") for i in range(3)])
     else:
-        q = F.percentile("v", probs)
-    quart = long.groupBy("feature", label).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+        quart = exact_quantiles(long, keys, [0.25, 0.5, 0.75])
     quart = quart.select(
-        "feature",
-        label,
-        "n",
-        F.col("q")[0].cast("double").alias("q1"),
-        F.col("q")[1].cast("double").alias("median"),
-        F.col("q")[2].cast("double").alias("q3"),
+        *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     ).withColumns(
         {
             "_lo": F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1")),
@@ -112,14 +163,14 @@ def box_stats(
         }
     )
     # The quartile table has one row per (feature, label): a fixed, tiny size.
-    fenced = long.join(F.broadcast(quart.select("feature", label, "_lo", "_hi")), ["feature", label])
+    fenced = long.join(F.broadcast(quart.select(*keys, "_lo", "_hi")), keys)
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
-    whiskers = fenced.groupBy("feature", label).agg(
+    whiskers = fenced.groupBy(*keys).agg(
         F.min(F.when(inside, F.col("v"))).alias("low"),
         F.max(F.when(inside, F.col("v"))).alias("high"),
         F.count_if(~inside).alias("n_outliers"),
     )
-    return quart.join(whiskers, ["feature", label]).select(
+    return quart.join(whiskers, keys).select(
         "feature", F.col(label).cast("int").alias(label), "n", "q1", "median", "q3", "low", "high", "n_outliers"
     )
 
