@@ -79,7 +79,7 @@ def feed_ingest_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed batch by batch with a commit log; resumes where a run stopped."""
     state = job_dir(spark, data_dir, "feed_ingest")
     return ops.ingest_in_batches(
-        spark, read_transactions(spark, data_dir), feed_typed_scan(spark, data_dir), state
+        spark, read_transactions(spark, data_dir), feed_typed_scan(spark, data_dir), state, batches_per_step=72
     )
 
 

@@ -31,22 +31,34 @@ def _settings(data_dir: str) -> dict:
     return {"data": dataset_tag(data_dir), "format": TRAINING_FORMAT}
 
 
+# Loaded runs per (application, models folder, settings): loading reads every fold's
+# node table, so jobs of one application share the loaded artifacts.
+_LOADED: dict[tuple[str, str, str], tr.FraudModels] = {}
+
+
 def trained_models(
     spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS, retrain: bool = False
 ) -> tr.FraudModels:
     """The fraud models for this data folder: the newest matching committed run, or a
     new training run when there is none (or ``retrain``)."""
+    import json
+
     root = models_dir(spark, data_dir)
     settings = {"params": params.as_dict(), **_settings(data_dir)}
+    key = (spark.sparkContext.applicationId, root, json.dumps(settings, sort_keys=True))
     if not retrain:
+        if key in _LOADED:
+            return _LOADED[key]
         found = tr.latest_models(spark, root, settings)
         if found is not None:
+            _LOADED[key] = found
             return found
     run_dir = tr.train_fraud_models(
         spark, feature_table(spark, data_dir, "train"), feature_table(spark, data_dir, "test"), root, params, _settings(data_dir)
     )
     fm = tr.load_run(spark, run_dir)
     fm.settings = settings
+    _LOADED[key] = fm
     return fm
 
 
