@@ -77,50 +77,50 @@ def class_distribution(users: DataFrame, label: str = "is_fraud") -> DataFrame:
 
 
 def exact_quantiles(
-    long: DataFrame, keys: list[str], probs: list[float], value: str = "v", buckets: int = 1000
+    long: DataFrame, keys: list[str], probs: list[float], value: str = "v", tie: Column | None = None
 ) -> DataFrame:
     """Exact quantiles per group, interpolating linearly between the order statistics
     at positions floor and ceil of (n - 1) x p, without holding a group in one task.
 
-    Approximate quantiles (at most ``buckets`` edges per group, a bounded table) cut
-    each group's values into ordered buckets; bucket sizes give every bucket's rank
-    offset, and only the few buckets that hold a needed order statistic are sorted.
-    Returns one row per group with ``n`` and one column ``q<i>`` per probability.
+    Values are range-partitioned by (group, value, tie-break), which cuts the global
+    order into balanced contiguous pieces (the tie-break spreads runs of equal values);
+    each piece is sorted locally and numbered with ``monotonically_increasing_id``
+    (whose low 33 bits count rows within a partition).  A small table of rows per
+    (partition, group) turns local numbers into exact ranks, and only the rows at the
+    needed ranks are kept.  Returns one row per group with ``n`` and ``q<i>`` per
+    probability.
     """
-    probs_grid = F.array(*[F.lit(k / buckets) for k in range(1, buckets)])
-    edges = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, probs_grid, buckets * 10).alias("_edges")
+    tie = tie if tie is not None else F.xxhash64(*[F.col(k) for k in keys], F.col(value))
+    ordered = (
+        long.select(*keys, value, tie.alias("_tie"))
+        .repartitionByRange(*keys, value, "_tie")
+        .sortWithinPartitions(*keys, value, "_tie")
+        .withColumn("_id", F.monotonically_increasing_id())
+        .select(*keys, value, F.shiftright("_id", 33).alias("_part"), (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).alias("_idx"))
     )
-    placed = long.join(F.broadcast(edges), keys).select(
-        *keys, value, F.size(F.filter("_edges", lambda e: e < F.col(value))).alias("_b")
+    pieces = ordered.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        "_part", *keys, "_first", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+        F.sum("_c").over(Window.partitionBy(*keys)).alias("n"),
     )
-    sizes = placed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "_b", "_c", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    # Needed ranks (0-based) per group: floor and ceil of (n - 1) p for every p.
-    ranks = edges.select(
+    totals = offsets.select(*keys, "n").distinct()
+    wanted = totals.select(
         *keys,
         F.explode(
             F.array(
-                *[
-                    F.floor((F.col("n") - 1) * F.lit(p)).cast("long")
-                    for p in probs
-                ]
+                *[F.floor((F.col("n") - 1) * F.lit(p)).cast("long") for p in probs]
                 + [F.ceil((F.col("n") - 1) * F.lit(p)).cast("long") for p in probs]
             )
         ).alias("_r"),
     ).distinct()
-    wanted = ranks.join(offsets, keys).where(
-        (F.col("_r") >= F.col("_off")) & (F.col("_r") < F.col("_off") + F.col("_c"))
-    )
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy(value)
-    chosen = (
-        placed.join(F.broadcast(wanted.select(*keys, "_b", "_off").distinct()), [*keys, "_b"])
-        .select(*keys, value, (F.col("_off") + F.row_number().over(in_bucket) - 1).alias("_r"))
-        .join(F.broadcast(wanted.select(*keys, "_r")), [*keys, "_r"])
+    # Both small tables hold a few rows per group and partition: broadcast them.
+    ranked = ordered.join(F.broadcast(offsets.select("_part", *keys, "_first", "_off")), ["_part", *keys]).select(
+        *keys, value, (F.col("_off") + F.col("_idx") - F.col("_first")).alias("_r")
     )
+    chosen = ranked.join(F.broadcast(wanted), [*keys, "_r"])
     stats = chosen.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_r", value))).alias("_at"))
-    out = edges.select(*keys, "n").join(stats, keys)
+    out = totals.join(stats, keys)
     cols = []
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1) * F.lit(p)
@@ -145,7 +145,8 @@ def box_stats(
     within 1.5 IQR of the quartiles; values outside are outliers.
     """
     pairs = [(name, log1p_or_null(src) if logged else F.col(src).cast("double")) for name, src, logged in spec]
-    long = _long(features, [label], pairs, "feature", "v").where(F.col("v").isNotNull())
+    ids = [label] + (["id_user"] if "id_user" in features.columns else [])
+    long = _long(features, ids, pairs, "feature", "v").where(F.col("v").isNotNull())
     keys = ["feature", label]
     if approximate:
         probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
@@ -153,7 +154,8 @@ def box_stats(
             F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probs, accuracy).alias("q")
         ).select(*keys, "n", *[F.col("q")[i].cast("double").alias(f"q{i}") for i in range(3)])
     else:
-        quart = exact_quantiles(long, keys, [0.25, 0.5, 0.75])
+        tie = F.xxhash64("feature", "id_user") if "id_user" in ids else None
+        quart = exact_quantiles(long, keys, [0.25, 0.5, 0.75], tie=tie)
     quart = quart.select(
         *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     ).withColumns(
