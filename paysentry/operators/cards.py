@@ -46,7 +46,7 @@ def card_fraud_exposure(users: DataFrame, transactions: DataFrame) -> DataFrame:
         .select("card_mask_hash", "id_user")
         .distinct()
     )
-    labelled = pairs.join(users.select("id_user", "is_fraud"), "id_user", "left")
+    labelled = salted_lookup(pairs, users.select("id_user", "is_fraud"), "id_user", "left")
     known = F.col("id_user").isNotNull()
     out = labelled.groupBy("card_mask_hash").agg(
         F.count_if(known & (F.col("is_fraud") == 1)).alias("fraud_users"),

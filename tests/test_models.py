@@ -150,3 +150,21 @@ def test_surrogate_tree_laws(spark, sf001):
         children = [c for c in nodes.values() if c["depth"] == r["depth"] + 1 and c["rule_text"].startswith(r["rule_text"])]
         if not r["is_leaf"] and r["depth"] > 0:
             assert sum(c["samples"] for c in children) == r["samples"]
+
+
+def test_stream_rescoring_equals_batch_refresh(spark, sf001, trained, tmp_path):
+    from paysentry.operators import evaluation
+    from paysentry.plans.feed import user_features_incremental
+    from paysentry.sources.tables import read_transactions, read_users
+    from paysentry.streaming import jobs
+
+    def score(features):
+        return evaluation.apply_threshold(training.ensemble_scores(trained, features), trained.threshold)
+
+    out = jobs.rescore_touched_users(
+        jobs.read_feed_stream(spark, sf001), read_users(spark, sf001), read_transactions(spark, sf001), score, str(tmp_path)
+    )
+    got = {r["id_user"]: (r["score"], r["is_fraud"]) for r in out.collect()}
+    batch = user_features_incremental(spark, sf001).join(out.select("id_user"), "id_user", "left_semi")
+    want = {r["id_user"]: (r["score"], r["is_fraud"]) for r in score(batch).collect()}
+    assert got and got == want
