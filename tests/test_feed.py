@@ -37,6 +37,7 @@ def test_feed_job_matches_reference(spark, job, reference, folder):
 
 
 def _feed_rows(spark, rows):
+    """Feed rows made up for the test, with defaults for the fields a case leaves out."""
     full = []
     for i, r in enumerate(rows):
         base = {
