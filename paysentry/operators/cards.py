@@ -97,7 +97,8 @@ def card_user_components(
     the smallest user id seen so far from users to their cards and back
     (two ``groupBy(...).min`` aggregations, which pre-aggregate on the map side, so a
     card shared by millions of users costs one partial row per task).  It stops when
-    no label changes; lineage is cut with ``checkpoint()`` every few rounds.
+    no label changes (labels only decrease, so their sum is compared); lineage is cut
+    with ``checkpoint()`` every few rounds.
     """
     ensure_checkpoint_dir(spark)
     edges = (
@@ -107,7 +108,10 @@ def card_user_components(
         .checkpoint()
     )
     users = transactions.where(F.col("id_user").isNotNull()).select("id_user").distinct()
-    labels = users.select("id_user", F.col("id_user").alias("component"))
+    # Users with at least one card; a user's pulled minimum includes its own label, so
+    # each round's result replaces the labels directly.  Users without cards stay alone.
+    labels = edges.select("id_user").distinct().select("id_user", F.col("id_user").alias("component"))
+    previous_total = None
     # A placeholder card links a huge number of users and a check account uses many
     # cards: both joins spread those keys over salted sub-keys (lists computed once).
     hot_users = hot_keys(edges, "id_user").cache()
@@ -118,25 +122,25 @@ def card_user_components(
             .groupBy("card_mask_hash")
             .agg(F.min("component").alias("cl"))
         )
-        pulled = (
+        new_labels = (
             salted_lookup(edges, card_label, "card_mask_hash", "inner", hot=hot_cards)
             .groupBy("id_user")
-            .agg(F.min("cl").alias("cl"))
-        )
-        new_labels = labels.join(pulled, "id_user", "left").select(
-            "id_user", F.least("component", F.coalesce("cl", "component")).alias("component")
+            .agg(F.min("cl").alias("component"))
         )
         if (i + 1) % checkpoint_every == 0:
             new_labels = new_labels.checkpoint()
         else:
             new_labels = new_labels.cache()
-        changed = new_labels.join(labels.withColumnRenamed("component", "old"), "id_user").where(
-            F.col("component") != F.col("old")
-        ).count()
+        # Labels only decrease, so they are unchanged exactly when their sum is.
+        total = new_labels.agg(F.sum(F.col("component").cast("decimal(38,0)")).alias("s")).first()["s"]
         labels.unpersist()
         labels = new_labels
-        if changed == 0:
+        if total == previous_total:
             break
+        previous_total = total
+    labels = users.join(labels, "id_user", "left").select(
+        "id_user", F.coalesce("component", "id_user").alias("component")
+    )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     cards = (
         edges.join(labels, "id_user")

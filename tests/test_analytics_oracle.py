@@ -71,31 +71,68 @@ def test_binned_auc_close_to_exact(spark, sf001):
 
 
 def test_approx_box_stats_rank_bounds(spark, sf001):
-    exact = {(r["feature"], r["is_fraud"]): r for r in q.box_stats_by_class(spark, sf001).collect()}
-    values = duck(
-        sf001,
-        "SELECT * FROM (SELECT 1)",
-    )
-    assert values is not None
-    for r in q.approx_box_stats_by_class(spark, sf001).collect():
-        e = exact[(r["feature"], r["is_fraud"])]
-        assert r["n"] == e["n"]
-        assert r["q1"] <= r["median"] <= r["q3"]
+    import bisect
 
+    import numpy as np
 
-def test_components_are_closed_under_shared_cards(spark, sf001):
-    comp = {r["id_user"]: r for r in q.card_user_components(spark, sf001).collect()}
+    from paysentry.plans.features import train_feature_table
+
+    ft = train_feature_table(spark, sf001).toPandas()
+    logged = {"log1p_total_amount": "total_amount", "log1p_mins_to_first_trans": "mins_to_first_trans",
+              "log1p_activity_duration_mins": "activity_duration_mins"}
+    exact = {(r["feature"], r["is_fraud"]): r for r in q.box_stats_by_class(spark, sf001).collect()}
+    for r in q.approx_box_stats_by_class(spark, sf001).collect():
+        part = ft[ft["is_fraud"] == r["is_fraud"]]
+        if r["feature"] in logged:
+            x = part[logged[r["feature"]]].astype(float)
+            values = np.log1p(x[x > -1]).to_numpy()
+        else:
+            values = part[r["feature"]].astype(float).to_numpy()
+        values = np.sort(values)
+        n = len(values)
+        assert r["n"] == n == exact[(r["feature"], r["is_fraud"])]["n"]
+        for p, col in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            v = r[col]
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            assert hi > lo, f"{col} is not a value of the group"
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_components_match_union_find(spark, sf001):
+    got = {r["id_user"]: r for r in q.card_user_components(spark, sf001).collect()}
+    users = duck(sf001, "SELECT DISTINCT id_user FROM train_transactions WHERE id_user IS NOT NULL")
     pairs = duck(
         sf001,
         "SELECT DISTINCT id_user, card_mask_hash FROM train_transactions "
         "WHERE id_user IS NOT NULL AND card_mask_hash IS NOT NULL",
     )
-    by_card = pairs.groupby("card_mask_hash")["id_user"].apply(list)
-    for users in by_card:
-        assert len({comp[u]["component"] for u in users}) == 1
-    sizes = {}
-    for r in comp.values():
-        sizes[r["component"]] = sizes.get(r["component"], 0) + 1
-        assert r["component"] <= r["id_user"]
-    for r in comp.values():
-        assert sizes[r["component"]] == r["component_size"]
+    parent = {int(u): int(u) for u in users["id_user"]}
+
+    def find(u):
+        while parent[u] != u:
+            parent[u] = parent[parent[u]]
+            u = parent[u]
+        return u
+
+    first_user = {}
+    for u, c in zip(pairs["id_user"], pairs["card_mask_hash"]):
+        u = int(u)
+        if c in first_user:
+            a, b = find(u), find(first_user[c])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        else:
+            first_user[c] = u
+    members: dict[int, list[int]] = {}
+    for u in parent:
+        members.setdefault(find(u), []).append(u)
+    cards_of: dict[int, set] = {}
+    for u, c in zip(pairs["id_user"], pairs["card_mask_hash"]):
+        cards_of.setdefault(find(int(u)), set()).add(c)
+    assert set(got) == set(parent)
+    for root, us in members.items():
+        for u in us:
+            r = got[u]
+            assert r["component"] == min(us)
+            assert r["component_size"] == len(us)
+            assert r["cards"] == len(cards_of.get(root, ()))
