@@ -31,46 +31,58 @@ def stand_in_score(fail_count: str = "fail_count", unique_cards: str = "unique_c
     return (s / (s + F.lit(10.0))).cast("double")
 
 
-def _score_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
-    return scored.groupBy(F.col(score).alias("s")).agg(
+def roc_auc_by(
+    scored: DataFrame, keys: list[str], label: str = "is_fraud", score: str = "score", buckets: int = 4096
+) -> DataFrame:
+    """Exact ROC-AUC per group of ``keys`` with ties counting one half: one row per group
+    with (auc, n_pos, n_neg); auc is null when a class is empty.
+
+    Scores are first counted per (group, distinct value).  The negatives below each value
+    are a two-level prefix sum: the totals of all lower score buckets of the group (a
+    small table of at most ``buckets`` rows per group) plus a running sum inside the
+    value's own bucket, so no window ever spans all distinct scores of a group in one
+    task.
+    """
+    counts = scored.groupBy(*keys, F.col(score).alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-
-
-def roc_auc(scored: DataFrame, label: str = "is_fraud", score: str = "score", buckets: int = 4096) -> DataFrame:
-    """Exact ROC-AUC with ties counting one half; one row (auc, n_pos, n_neg).
-
-    Scores are first counted per distinct value.  The negatives below each value are a
-    two-level prefix sum: the totals of all lower score buckets (a small table of at
-    most ``buckets`` rows) plus a running sum inside the value's own bucket, so no
-    window ever spans all distinct scores in one task.
-    """
-    counts = _score_counts(scored, label, score)
-    # Monotone bucket of the score: scores are compared as doubles; a logistic squash
-    # maps any real score into (0, 1) before bucketing.
+    # Monotone bucket of the score: a logistic squash maps any real score into (0, 1).
     squash = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("s")))
     counts = counts.withColumn("b", F.floor(squash * F.lit(float(buckets))).cast("long"))
-    per_bucket = counts.groupBy("b").agg(F.sum("neg").alias("bneg"))
-    offsets = per_bucket.select(
-        "b", F.coalesce(F.sum("bneg").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("off")
-    )
-    within = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = counts.groupBy(*keys, "b").agg(F.sum("neg").alias("bneg"))
+    lower = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, "b", F.coalesce(F.sum("bneg").over(lower), F.lit(0)).alias("off"))
+    within = Window.partitionBy(*keys, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     ranked = counts.select(
-        "s", "b", "pos", "neg", F.coalesce(F.sum("neg").over(within), F.lit(0)).alias("below")
-    ).join(F.broadcast(offsets), "b")
+        *keys, "s", "b", "pos", "neg", F.coalesce(F.sum("neg").over(within), F.lit(0)).alias("below")
+    ).join(offsets, [*keys, "b"])
     wins = F.col("pos") * (F.col("off") + F.col("below") + F.lit(0.5) * F.col("neg"))
-    total = ranked.agg(
+    total = ranked.groupBy(*keys).agg(
         F.sum(wins).alias("w"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg")
     )
     n_pos = F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint")
     n_neg = F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint")
     return total.select(
+        *keys,
         F.when((n_pos > 0) & (n_neg > 0), F.col("w") / (n_pos * n_neg).cast("double")).alias("auc"),
         n_pos.alias("n_pos"),
         n_neg.alias("n_neg"),
     )
 
 
+def roc_auc(scored: DataFrame, label: str = "is_fraud", score: str = "score", buckets: int = 4096) -> DataFrame:
+    """Exact ROC-AUC with ties counting one half; one row (auc, n_pos, n_neg)."""
+    one = scored.withColumn("_all", F.lit(0))
+    out = roc_auc_by(one, ["_all"], label, score, buckets)
+    # An empty input still gives its one row: a null AUC and zero counts.
+    empty = one.sparkSession.createDataFrame([(0,)], "_all int")
+    return empty.join(out, "_all", "left").select(
+        "auc",
+        F.coalesce("n_pos", F.lit(0)).cast("bigint").alias("n_pos"),
+        F.coalesce("n_neg", F.lit(0)).cast("bigint").alias("n_neg"),
+    )
+
+
 def roc_auc_binned(scored: DataFrame, label: str = "is_fraud", score: str = "score", bins: int = 1 << 16) -> DataFrame:
     """ROC-AUC from a fixed histogram of scores in [0, 1]: memory bounded by ``bins``.
 

@@ -168,3 +168,23 @@ def test_stream_rescoring_equals_batch_refresh(spark, sf001, trained, tmp_path):
     batch = user_features_incremental(spark, sf001).join(out.select("id_user"), "id_user", "left_semi")
     want = {r["id_user"]: (r["score"], r["is_fraud"]) for r in score(batch).collect()}
     assert got and got == want
+
+
+def test_auc_per_round_equals_pair_counting(spark):
+    from paysentry.models.boosting import auc_per_round, early_stop
+
+    rng = np.random.default_rng(3)
+    # Made-up margins for 60 rows over 7 rounds, rounded so that ties occur.
+    labels = (rng.uniform(size=60) < 0.3).astype(int)
+    margins = np.round(np.cumsum(rng.normal(size=(60, 7)) + labels[:, None] * 0.3, axis=1), 1)
+    df = spark.createDataFrame(
+        [(float(y), [float(v) for v in m]) for y, m in zip(labels, margins)], "label double, m array<double>"
+    )
+    got = auc_per_round(df)
+    for r in range(7):
+        pos, neg = margins[labels == 1, r], margins[labels == 0, r]
+        wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+        assert got[r] == pytest.approx(wins / (len(pos) * len(neg)))
+    assert early_stop([0.5, 0.6, 0.6, 0.55], patience=2, cap=10) == (2, 4)
+    assert early_stop([0.5, 0.6], patience=2, cap=10) is None
+    assert early_stop([0.5, 0.6], patience=5, cap=2) == (2, 2)
