@@ -42,6 +42,19 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("seq_no", F.explode("reasons").alias("reason"))
 
 
+def feed_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival batch and validation reason: feed rows quarantined for it, the batch's
+    rows, and their share in percent -- a landing-quality monitor for the feed."""
+    checked = src.feed_with_checks(read_feed(spark, data_dir))
+    per_batch = checked.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_rows"))
+    reasons = checked.select("batch_id", F.explode("reasons").alias("reason"))
+    counts = reasons.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per arrival batch: a table bounded by the feed's time span.
+    return counts.join(F.broadcast(per_batch), "batch_id").select(
+        "batch_id", "reason", "rows", "batch_rows", (F.lit(100.0) * F.col("rows") / F.col("batch_rows")).alias("pct")
+    )
+
+
 def feed_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_versions(feed_typed_scan(spark, data_dir))
 

@@ -82,3 +82,12 @@ TRANSACTIONS_DEDUP_SQL = "SELECT DISTINCT * FROM train_transactions"
 USER_FEATURES_INCREMENTAL_SQL = TRAIN_FEATURE_TABLE_SQL.replace(
     "train_transactions", f"({TRANSACTIONS_UPSERT_FROM_FEED_SQL})"
 )
+
+FEED_QUARANTINE_SUMMARY_SQL = f"""
+WITH q AS ({FEED_QUARANTINE_SQL}),
+b AS (SELECT batch_id, count(*) AS batch_rows FROM transaction_feed GROUP BY batch_id),
+c AS (SELECT f.batch_id, q.reason, count(*) AS rows
+      FROM q JOIN transaction_feed f USING (seq_no) GROUP BY f.batch_id, q.reason)
+SELECT c.batch_id, c.reason, c.rows, b.batch_rows, 100.0 * c.rows / b.batch_rows AS pct
+FROM c JOIN b USING (batch_id)
+"""

@@ -21,6 +21,7 @@ CASES = [
     (q.feed_typed_scan, sql.FEED_TYPED_SCAN_SQL),
     (q.feed_strict_timestamp_failures, sql.FEED_STRICT_TIMESTAMP_FAILURES_SQL),
     (q.feed_quarantine, sql.FEED_QUARANTINE_SQL),
+    (q.feed_quarantine_summary, sql.FEED_QUARANTINE_SUMMARY_SQL),
     (q.feed_latest_versions, sql.FEED_LATEST_VERSIONS_SQL),
     (q.transactions_upsert_from_feed, sql.TRANSACTIONS_UPSERT_FROM_FEED_SQL),
     (q.user_features_incremental, sql.USER_FEATURES_INCREMENTAL_SQL),
