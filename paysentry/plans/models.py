@@ -8,7 +8,6 @@ and settings is reused by every job below; ``fraud_model_training`` with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paysentry.models import encoding as enc
 from paysentry.models import training as tr
