@@ -35,7 +35,7 @@ from paysentry.models import boosting as gb
 from paysentry.models import encoding as enc
 from paysentry.operators import evaluation
 from paysentry.sources.store import new_version
-from paysentry.workspace import ensure_checkpoint_dir
+from paysentry.workspace import ensure_checkpoint_dir, parallelism
 
 _COMMIT_SCHEMA = T.StructType(
     [T.StructField("run", T.StringType()), T.StructField("settings", T.StringType())]
@@ -138,7 +138,7 @@ def train_fraud_models(
     n_all = data.count()
     # Boosting runs one small job per tree level; a few large partitions keep the
     # per-job overhead low, and more partitions are used as the data grows.
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n_all // rows_per_partition)))
+    parts = max(1, min(parallelism(spark) * 4, -(-n_all // rows_per_partition)))
     data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
 
     def one_fold(k: int) -> tuple:

@@ -15,7 +15,7 @@ from paysentry.models.boosting import BoostingParams
 from paysentry.operators import evaluation
 from paysentry.plans.features import feature_table
 from paysentry.sources import store
-from paysentry.workspace import dataset_tag, job_dir
+from paysentry.workspace import application_id, dataset_tag, job_dir
 
 DEFAULT_PARAMS = BoostingParams()
 # Bump when training or the saved layout changes, so older runs are not reused.
@@ -44,7 +44,7 @@ def trained_models(
 
     root = models_dir(spark, data_dir)
     settings = {"params": params.as_dict(), **_settings(data_dir)}
-    key = (spark.sparkContext.applicationId, root, json.dumps(settings, sort_keys=True))
+    key = (application_id(spark), root, json.dumps(settings, sort_keys=True))
     if not retrain:
         if key in _LOADED:
             return _LOADED[key]

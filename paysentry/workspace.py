@@ -55,3 +55,20 @@ def dataset_tag(data_dir: str) -> str:
 def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for one job's outputs over one input data folder."""
     return "/".join([shared_root(spark), "paysentry", dataset_tag(data_dir), *parts])
+
+
+def application_id(spark: SparkSession) -> str:
+    """Identifier of the running application (from the session's settings)."""
+    return spark.conf.get("spark.app.id", None) or "app"
+
+
+def parallelism(spark: SparkSession, default: int = 8) -> int:
+    """Task slots to size partitions by: ``spark.default.parallelism`` when set, else the
+    context's default parallelism, else ``default``."""
+    value = spark.conf.get("spark.default.parallelism", None)
+    if value:
+        return int(value)
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return default
