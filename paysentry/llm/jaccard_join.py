@@ -84,12 +84,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 80, w
             _sets(width), "doc_id long, n long, sketch array<long>, shingles array<long>"
         )
     )
-    links = scratch.save(_verified(stars, sets, threshold))
+    # First every document with its smallest pivot, then with those that this leaves apart from
+    # it, then whatever else shares a key.  Each step compares only what is not yet connected.
+    links = scratch.save(_verified(stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, threshold))
     label = scratch.save(connected_components(spark, links))
-    rest = scratch.save(_unsettled_pairs(scratch, shared, label, sets, threshold))
-    more = scratch.save(_verified(rest.join(stars, ["a", "b"], "left_anti"), sets, threshold))
-    if not more.isEmpty():
-        label = scratch.save(connected_components(spark, links.unionByName(more)))
+    for pairs in (lambda: stars, lambda: _unsettled_pairs(scratch, shared, label, sets, threshold)):
+        more = scratch.save(_verified(_apart(pairs(), label), sets, threshold))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            label = scratch.save(connected_components(spark, links))
+    scratch.drop(sets)
+    scratch.drop(shared)
 
     named = classes.join(label.withColumnRenamed("node", "rep"), "rep", "left").select(
         *same, F.coalesce("component", "rep").alias("component_id")
@@ -156,7 +161,7 @@ def set_keys(x: np.ndarray, threshold: int, cost: np.ndarray) -> np.ndarray:
     for low in bands:
         top = low * _BAND * 100 // threshold
         salt = mix(np.uint64([low]))[0]
-        content, cheapest, _, _ = _segments(x, weight, max(16, top // 2), salt)
+        content, cheapest, _, _ = _segments(x, weight, max(16, top * 2 // 3), salt)
         key = (content & ~np.uint64(1)) | (cheapest > 0)
         found.append(key[np.lexsort((key, cheapest))[: differ + 1]])
         if len(key) <= differ:
@@ -242,12 +247,38 @@ def _similar(common: Column, n_a: Column, n_b: Column, threshold: int) -> Column
     return 100 * common >= threshold * (n_a + n_b - common)
 
 
+def _possible(a: str, b: str, threshold: int) -> Column:
+    """What sizes and sketches say of two sets: false if they cannot be similar."""
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(4)), F.lit(0))
+    least = F.least(n_a, n_b)
+    return _similar(least, n_a, n_b, threshold) & ((100 + threshold) * apart <= (100 - threshold) * (n_a + n_b))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs ``(a, b)`` that are similar on their whole sets."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("y"))
+    brief = F.struct("n", "sketch")
+    maybe = (
+        pairs.join(sets.select(F.col("doc_id").alias("a"), brief.alias("of_a")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), brief.alias("of_b")), "b")
+        .where(_possible("of_a", "of_b", threshold))
+        .select("a", "b", F.col("of_a.n").alias("n_a"), F.col("of_b.n").alias("n_b"))
+    )
     common = F.size(F.array_intersect("x", "y")).cast("long")
-    return pairs.join(left, "a").join(right, "b").where(_similar(common, F.col("n_a"), F.col("n_b"), threshold)).select("a", "b")
+    return (
+        maybe.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+        .where(_similar(common, F.col("n_a"), F.col("n_b"), threshold))
+        .select("a", "b")
+        .distinct()
+    )
+
+
+def _apart(pairs: DataFrame, label: DataFrame) -> DataFrame:
+    """The pairs that no links connect so far."""
+    of_a, of_b = (label.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
+    placed = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
+    return placed.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
 def _unsettled_pairs(scratch: Scratch, shared: DataFrame, label: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -260,13 +291,10 @@ def _unsettled_pairs(scratch: Scratch, shared: DataFrame, label: DataFrame, sets
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
     rows = scratch.save(placed.join(mixed, "key", "left_semi").join(sets.select("doc_id", "n", "sketch"), "doc_id"))
     a, b = rows.alias("a"), rows.alias("b")
-    n_a, n_b = F.col("a.n"), F.col("b.n")
-    apart = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(4)), F.lit(0))
     return (
         a.join(b, F.col("a.key") == F.col("b.key"))
         .where((F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")))
-        .where(_similar(F.least(n_a, n_b), n_a, n_b, threshold))
-        .where((100 + threshold) * apart <= (100 - threshold) * (n_a + n_b))
+        .where(_possible("a", "b", threshold))
         .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
         .distinct()
     )
