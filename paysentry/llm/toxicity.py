@@ -13,6 +13,8 @@ linear hinge-loss classifier is fitted on them.
 from __future__ import annotations
 
 import re
+import sys
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -115,12 +117,17 @@ class SubsequenceKernel:
         return out
 
 
-def choose_landmarks(texts: list[set[str]], toxic: np.ndarray, limit: int = 64, least_gain: float = 15.0) -> list[str]:
+def choose_landmarks(texts: list[set[str]], toxic: np.ndarray, limit: int = 32, least_gain: float = 18.0) -> list[str]:
     """Word fragments of four to eight marks that tell toxic documents from clean ones, by
     the log likelihood ratio of their mentions.  Words that hold a chosen fragment count no
     further, so that the next fragment comes from another insult.  ``least_gain`` keeps out
     what a few documents have in common by chance."""
     mentions: dict[str, list[int]] = {}
+    # Near copies share most of their long words, and so the one with the smallest checksum;
+    # only the first of them counts.
+    marks = [min((zlib.crc32(w.encode("utf-8", "replace")) for w in words if len(w) > 7), default=-i) for i, words in enumerate(texts)]
+    first = {mark: i for i, mark in reversed([*enumerate(marks)])}.values()
+    texts, toxic = [texts[i] for i in first], toxic[[*first]]
     for words, label in zip(texts, toxic, strict=True):
         for word in words:
             mentions.setdefault(word, [0, 0])[label] += 1
@@ -195,7 +202,7 @@ class _WordValues:
         return (out @ self._kernel.root).reshape(len(texts), -1)
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame, use: Column, per_class: int = 2000) -> Callable[[Column], Column]:
+def toxicity_model(docs: DataFrame, labels: DataFrame, use: Column, per_class: int = 1500) -> Callable[[Column], Column]:
     """A function from a text column to the probability that the text is toxic.
 
     Learns from at most ``per_class`` labelled documents of either class that ``use`` (a
@@ -206,7 +213,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, use: Column, per_class: i
     if not sample.usable:
         constant = float(sample.labels.mean()) if len(sample.labels) else 0.5
         return lambda text: F.lit(constant)
-    texts = [words_of(text) for text in sample.texts]
+    texts = [set(map(sys.intern, words_of(text))) for text in sample.texts]
+    sample.texts.clear()
     kernel = SubsequenceKernel(choose_landmarks(texts, sample.labels))
     mapped = _WordValues(kernel).features(texts)
     every = np.arange(2 * kernel.size)
