@@ -21,6 +21,7 @@ are then compared with each other, so a group of copies costs one comparison a m
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ HEAVY_LIMIT = 1 << 18
 #: Members of an expensive key are spread over so many sub-groups.
 SALTS = 64
 _BAND = 4
+#: 64-bit words of a parity sketch.
+_SKETCH = 16
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 80, width: int = 5) -> DataFrame:
@@ -54,7 +57,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 80, w
         raise ValueError("threshold must be over 25 and at most 100")
     scratch = Scratch(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profile = scratch.save(texts.mapInArrow(_profiles(width), "doc_id long, n_shingles long, k1 long, k2 long, bucket int, docs long"))
+    columns = "doc_id long, n_shingles long, k1 long, k2 long, sketch array<long>, bucket int, docs long"
+    profile = scratch.save(texts.mapInArrow(_profiles(width), columns))
     rows = profile.where("bucket is null").select("doc_id", "n_shingles", "k1", "k2").distinct()
     # Equal sets share one representative, the smallest id; only it takes part in the join.
     same = ["n_shingles", "k1", "k2"]
@@ -72,29 +76,26 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 80, w
     heavy_keys = heavy["bucket"].to_numpy(np.int64), np.log2(heavy["docs"].to_numpy(np.float64) + 1).astype(np.uint8) + 1
 
     keys = texts.where("doc_id is not null").mapInArrow(_segment_keys(width, threshold, *heavy_keys), "doc_id long, keys array<long>")
-    index = keys.join(classes.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
-        F.explode("keys").alias("key"), "doc_id"
-    )
+    reps = classes.select(F.col("rep").alias("doc_id")).distinct()
+    index = keys.join(reps, "doc_id", "left_semi").select(F.explode("keys").alias("key"), "doc_id")
     shared = scratch.save(_with_pivots(index))
-    stars = scratch.save(_star_pairs(shared))
+    brief = profile.where("n_shingles > 0").join(reps, "doc_id", "left_semi").select("doc_id", F.col("n_shingles").alias("n"), "sketch")
+    brief = scratch.save(brief.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"))
+    stars = scratch.save(_possible_pairs(_star_pairs(shared), brief, threshold))
 
-    members = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = scratch.save(
-        texts.join(members, "doc_id", "left_semi").mapInArrow(
-            _sets(width), "doc_id long, n long, sketch array<long>, shingles array<long>"
-        )
-    )
     # First every document with its smallest pivot, then with those that this leaves apart from
     # it, then whatever else shares a key.  Each step compares only what is not yet connected.
+    sets = _shingle_sets(scratch, texts, stars, width)
     links = scratch.save(_verified(stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, threshold))
     label = scratch.save(connected_components(spark, links))
-    for pairs in (lambda: stars, lambda: _unsettled_pairs(scratch, shared, label, sets, threshold)):
-        more = scratch.save(_verified(_apart(pairs(), label), sets, threshold))
+    for rest in (lambda: stars, lambda: _unsettled_pairs(scratch, shared, label, brief, threshold)):
+        pairs = scratch.save(_apart(rest(), label))
+        if pairs.isEmpty():
+            continue
+        more = scratch.save(_verified(pairs, _shingle_sets(scratch, texts, pairs, width), threshold))
         if not more.isEmpty():
             links = links.unionByName(more)
             label = scratch.save(connected_components(spark, links))
-    scratch.drop(sets)
-    scratch.drop(shared)
 
     named = classes.join(label.withColumnRenamed("node", "rep"), "rep", "left").select(
         *same, F.coalesce("component", "rep").alias("component_id")
@@ -118,25 +119,28 @@ def _longs(values: list[np.ndarray]) -> pa.ListArray:
 
 
 def _profiles(width: int) -> Callable:
-    """Rows with each set's size and a 128-bit fingerprint; then the partition's heavy
-    shingle counters (those far above the mean)."""
+    """Rows with each set's size, a 128-bit fingerprint and a parity sketch; then the
+    partition's heavy shingle counters (those far above the mean).  The sketches of two sets
+    differ in no more bits than the sets do in shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            out = np.zeros((batch.num_rows, 3), np.uint64)
+            out, sketch = np.zeros((batch.num_rows, 3), np.uint64), []
             for i, (_, text) in enumerate(_each_text(batch)):
                 x = shingle_set(text, width)
                 np.add.at(counts, x % np.uint64(COUNTERS), 1)
+                odd = np.bincount((x >> np.uint64(54)).astype(np.int64), minlength=64 * _SKETCH).astype(np.uint8) & 1
+                sketch.append(np.packbits(odd).view(np.uint64))
                 out[i] = len(x), x.sum(dtype=np.uint64), mix(x ^ np.uint64(width)).sum(dtype=np.uint64)
             columns = [pa.array(np.ascontiguousarray(out[:, k]).view(np.int64)) for k in range(3)]
             none = pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *none], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, _longs(sketch), *none], names)
         heavy = np.flatnonzero(counts > max(8, 8 * counts.mean()))
-        none = [pa.nulls(len(heavy), pa.int64())] * 4
+        none = [pa.nulls(len(heavy), kind) for kind in (*[pa.int64()] * 4, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays([*none, pa.array(heavy, pa.int32()), pa.array(counts[heavy], pa.int64())], names)
 
-    names = ["doc_id", "n_shingles", "k1", "k2", "bucket", "docs"]
+    names = ["doc_id", "n_shingles", "k1", "k2", "sketch", "bucket", "docs"]
     return run
 
 
@@ -202,20 +206,16 @@ def _segment_keys(width: int, threshold: int, buckets: np.ndarray, costs: np.nda
     return run
 
 
-def _sets(width: int) -> Callable:
-    """Whole shingle sets, with a 256-bit parity sketch: the sketches of two sets differ in
-    no more bits than the sets in shingles."""
+def _shingle_sets(scratch: Scratch, texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """``(doc_id, shingles)``: the whole sets of the documents in ``pairs``."""
+    members = scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text, width) for _, text in _each_text(batch)]
-            odd = [np.bincount((x >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.uint8) & 1 for x in sets]
-            sketch = [np.packbits(bits).view(np.uint64) for bits in odd]
-            n = pa.array([len(x) for x in sets], pa.int64())
-            names = ["doc_id", "n", "sketch", "shingles"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), n, _longs(sketch), _longs(sets)], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), _longs(sets)], ["doc_id", "shingles"])
 
-    return run
+    return scratch.save(texts.join(members, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles array<long>"))
 
 
 def _with_pivots(index: DataFrame) -> DataFrame:
@@ -247,28 +247,27 @@ def _similar(common: Column, n_a: Column, n_b: Column, threshold: int) -> Column
     return 100 * common >= threshold * (n_a + n_b - common)
 
 
-def _possible(a: str, b: str, threshold: int) -> Column:
+def _possible(a: str, b: str, words: int, threshold: int) -> Column:
     """What sizes and sketches say of two sets: false if they cannot be similar."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(4)), F.lit(0))
-    least = F.least(n_a, n_b)
-    return _similar(least, n_a, n_b, threshold) & ((100 + threshold) * apart <= (100 - threshold) * (n_a + n_b))
+    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(words)), F.lit(0))
+    return _similar(F.least(n_a, n_b), n_a, n_b, threshold) & ((100 + threshold) * apart <= (100 - threshold) * (n_a + n_b))
+
+
+def _possible_pairs(pairs: DataFrame, brief: DataFrame, threshold: int) -> DataFrame:
+    sketched = F.struct("n", "sketch")
+    of_a, of_b = (brief.select(F.col("doc_id").alias(c), sketched.alias(f"of_{c}")) for c in "ab")
+    return pairs.join(of_a, "a").join(of_b, "b").where(_possible("of_a", "of_b", _SKETCH, threshold)).select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs ``(a, b)`` that are similar on their whole sets."""
-    brief = F.struct("n", "sketch")
-    maybe = (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), brief.alias("of_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), brief.alias("of_b")), "b")
-        .where(_possible("of_a", "of_b", threshold))
-        .select("a", "b", F.col("of_a.n").alias("n_a"), F.col("of_b.n").alias("n_b"))
-    )
     common = F.size(F.array_intersect("x", "y")).cast("long")
+    n_a, n_b = F.size("x").cast("long"), F.size("y").cast("long")
     return (
-        maybe.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-        .where(_similar(common, F.col("n_a"), F.col("n_b"), threshold))
+        .where(_similar(common, n_a, n_b, threshold))
         .select("a", "b")
         .distinct()
     )
@@ -281,7 +280,7 @@ def _apart(pairs: DataFrame, label: DataFrame) -> DataFrame:
     return placed.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
-def _unsettled_pairs(scratch: Scratch, shared: DataFrame, label: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+def _unsettled_pairs(scratch: Scratch, shared: DataFrame, label: DataFrame, brief: DataFrame, threshold: int) -> DataFrame:
     """Pairs under a common key that the links so far leave in different components, unless
     their sizes or sketches prove them too different."""
     placed = shared.select("key", "doc_id").join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -289,12 +288,15 @@ def _unsettled_pairs(scratch: Scratch, shared: DataFrame, label: DataFrame, sets
     )
     placed = scratch.save(placed)
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    rows = scratch.save(placed.join(mixed, "key", "left_semi").join(sets.select("doc_id", "n", "sketch"), "doc_id"))
+    # A quarter of the sketch is enough here: parities add up, so its words can be folded.
+    folded = F.array(*(reduce(Column.bitwiseXOR, [F.col("sketch")[i + k] for k in range(0, _SKETCH, 4)]) for i in range(4)))
+    rows = scratch.save(placed.join(mixed, "key", "left_semi").join(brief.select("doc_id", "n", folded.alias("sketch")), "doc_id"))
     a, b = rows.alias("a"), rows.alias("b")
-    return (
+    pairs = (
         a.join(b, F.col("a.key") == F.col("b.key"))
         .where((F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")))
-        .where(_possible("a", "b", threshold))
+        .where(_possible("a", "b", 4, threshold))
         .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
         .distinct()
     )
+    return _possible_pairs(pairs, brief, threshold)
