@@ -57,7 +57,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 80, w
         raise ValueError("threshold must be over 25 and at most 100")
     scratch = Scratch(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    columns = "doc_id long, n_shingles long, k1 long, k2 long, sketch array<long>, bucket int, docs long"
+    columns = "doc_id long, n_shingles long, k1 long, k2 long, sketch array<long>, counts array<tinyint>, bucket int, docs long"
     profile = scratch.save(texts.mapInArrow(_profiles(width), columns))
     rows = profile.where("bucket is null").select("doc_id", "n_shingles", "k1", "k2").distinct()
     # Equal sets share one representative, the smallest id; only it takes part in the join.
@@ -79,7 +79,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 80, w
     reps = classes.select(F.col("rep").alias("doc_id")).distinct()
     index = keys.join(reps, "doc_id", "left_semi").select(F.explode("keys").alias("key"), "doc_id")
     shared = scratch.save(_with_pivots(index))
-    brief = profile.where("n_shingles > 0").join(reps, "doc_id", "left_semi").select("doc_id", F.col("n_shingles").alias("n"), "sketch")
+    brief = profile.where("n_shingles > 0").join(reps, "doc_id", "left_semi").select("doc_id", F.col("n_shingles").alias("n"), "sketch", "counts")
     brief = scratch.save(brief.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"))
     stars = scratch.save(_possible_pairs(_star_pairs(shared), brief, threshold))
 
@@ -121,26 +121,29 @@ def _longs(values: list[np.ndarray]) -> pa.ListArray:
 def _profiles(width: int) -> Callable:
     """Rows with each set's size, a 128-bit fingerprint and a parity sketch; then the
     partition's heavy shingle counters (those far above the mean).  The sketches of two sets
-    differ in no more bits than the sets do in shingles."""
+    differ in no more bits than the sets do in shingles.  Sets that fill their sketch also
+    count their shingles in 512 bins, whose differences have the same bound."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            out, sketch = np.zeros((batch.num_rows, 3), np.uint64), []
+            out, sketch, spread = np.zeros((batch.num_rows, 3), np.uint64), [], []
             for i, (_, text) in enumerate(_each_text(batch)):
                 x = shingle_set(text, width)
                 np.add.at(counts, x % np.uint64(COUNTERS), 1)
                 odd = np.bincount((x >> np.uint64(54)).astype(np.int64), minlength=64 * _SKETCH).astype(np.uint8) & 1
                 sketch.append(np.packbits(odd).view(np.uint64))
+                many = len(x) >= 64 * _SKETCH
+                spread.append(np.bincount((x >> np.uint64(55)).astype(np.int64), minlength=512).clip(max=127) if many else None)
                 out[i] = len(x), x.sum(dtype=np.uint64), mix(x ^ np.uint64(width)).sum(dtype=np.uint64)
             columns = [pa.array(np.ascontiguousarray(out[:, k]).view(np.int64)) for k in range(3)]
             none = pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, _longs(sketch), *none], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, _longs(sketch), pa.array(spread, pa.list_(pa.int8())), *none], names)
         heavy = np.flatnonzero(counts > max(8, 8 * counts.mean()))
-        none = [pa.nulls(len(heavy), kind) for kind in (*[pa.int64()] * 4, pa.list_(pa.int64()))]
+        none = [pa.nulls(len(heavy), kind) for kind in (*[pa.int64()] * 4, pa.list_(pa.int64()), pa.list_(pa.int8()))]
         yield pa.RecordBatch.from_arrays([*none, pa.array(heavy, pa.int32()), pa.array(counts[heavy], pa.int64())], names)
 
-    names = ["doc_id", "n_shingles", "k1", "k2", "sketch", "bucket", "docs"]
+    names = ["doc_id", "n_shingles", "k1", "k2", "sketch", "counts", "bucket", "docs"]
     return run
 
 
@@ -255,9 +258,13 @@ def _possible(a: str, b: str, words: int, threshold: int) -> Column:
 
 
 def _possible_pairs(pairs: DataFrame, brief: DataFrame, threshold: int) -> DataFrame:
-    sketched = F.struct("n", "sketch")
+    sketched = F.struct("n", "sketch", "counts")
     of_a, of_b = (brief.select(F.col("doc_id").alias(c), sketched.alias(f"of_{c}")) for c in "ab")
-    return pairs.join(of_a, "a").join(of_b, "b").where(_possible("of_a", "of_b", _SKETCH, threshold)).select("a", "b").distinct()
+    gaps = F.zip_with("of_a.counts", "of_b.counts", lambda x, y: F.abs(x.cast("int") - y.cast("int")))
+    apart = F.coalesce(F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap), F.lit(0))
+    near = (100 + threshold) * apart <= (100 - threshold) * (F.col("of_a.n") + F.col("of_b.n"))
+    maybe = pairs.join(of_a, "a").join(of_b, "b").where(_possible("of_a", "of_b", _SKETCH, threshold)).where(near)
+    return maybe.select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
