@@ -35,7 +35,7 @@ from paysentry.models import boosting as gb
 from paysentry.models import encoding as enc
 from paysentry.operators import evaluation
 from paysentry.sources.store import new_version
-from paysentry.workspace import ensure_checkpoint_dir, parallelism
+from paysentry.workspace import ensure_checkpoint_dir, nothing_there, parallelism
 
 _COMMIT_SCHEMA = T.StructType(
     [T.StructField("run", T.StringType()), T.StructField("settings", T.StringType())]
@@ -181,7 +181,9 @@ def committed_runs(spark: SparkSession, models_dir: str) -> list[tuple[str, dict
 
     try:
         rows = spark.read.schema(_COMMIT_SCHEMA).json(f"{models_dir}/commits/run=*").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_there(error):
+            raise
         return []
     return sorted((r["run"], json.loads(r["settings"])) for r in rows)
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysentry.operators.skew import hot_keys, salted_lookup
-from paysentry.workspace import ensure_checkpoint_dir
+from paysentry.operators.components import connected_components
+from paysentry.operators.skew import salted_lookup
+from paysentry.scratch import Scratch
 
 
 def card_user_counts(transactions: DataFrame) -> DataFrame:
@@ -88,72 +89,25 @@ def approx_user_distinct_counts(transactions: DataFrame, rsd: float = 0.01) -> D
     )
 
 
-def card_user_components(
-    spark: SparkSession, transactions: DataFrame, max_iterations: int = 200, checkpoint_every: int = 4
-) -> DataFrame:
-    """Connected components of the user-card graph, by alternating min-label propagation.
+def card_user_components(spark: SparkSession, transactions: DataFrame) -> DataFrame:
+    """Rings of users linked by shared cards: per user the ring's smallest user id, its size
+    and its number of cards.  Users without a card stay alone.
 
-    Nodes are users; users are linked when they share a card token.  Each round sends
-    the smallest user id seen so far from users to their cards and back
-    (two ``groupBy(...).min`` aggregations, which pre-aggregate on the map side, so a
-    card shared by millions of users costs one partial row per task).  It stops when
-    no label changes (labels only decrease, so their sum is compared); lineage is cut
-    with ``checkpoint()`` every few rounds.
+    Every user of a card is linked to the card's smallest user, so a card that millions share
+    costs one link per user.  A ring's cards are counted through these smallest users.
     """
-    ensure_checkpoint_dir(spark)
-    edges = (
-        transactions.where(F.col("id_user").isNotNull() & F.col("card_mask_hash").isNotNull())
-        .select("id_user", "card_mask_hash")
-        .distinct()
-        .checkpoint()
-    )
-    users = transactions.where(F.col("id_user").isNotNull()).select("id_user").distinct()
-    # Users with at least one card; a user's pulled minimum includes its own label, so
-    # each round's result replaces the labels directly.  Users without cards stay alone.
-    labels = edges.select("id_user").distinct().select("id_user", F.col("id_user").alias("component"))
-    previous_total = None
-    # A placeholder card links a huge number of users and a check account uses many
-    # cards: both joins spread those keys over salted sub-keys (lists computed once).
-    hot_users = hot_keys(edges, "id_user").cache()
-    hot_cards = hot_keys(edges, "card_mask_hash").cache()
-    for i in range(max_iterations):
-        card_label = (
-            salted_lookup(edges, labels, "id_user", "inner", hot=hot_users)
-            .groupBy("card_mask_hash")
-            .agg(F.min("component").alias("cl"))
-        )
-        new_labels = (
-            salted_lookup(edges, card_label, "card_mask_hash", "inner", hot=hot_cards)
-            .groupBy("id_user")
-            .agg(F.min("cl").alias("component"))
-        )
-        if (i + 1) % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        else:
-            new_labels = new_labels.cache()
-        # Labels only decrease, so they are unchanged exactly when their sum is.
-        total = new_labels.agg(F.sum(F.col("component").cast("decimal(38,0)")).alias("s")).first()["s"]
-        labels.unpersist()
-        labels = new_labels
-        if total == previous_total:
-            break
-        previous_total = total
-    labels = users.join(labels, "id_user", "left").select(
-        "id_user", F.coalesce("component", "id_user").alias("component")
-    )
+    scratch = Scratch(spark)
+    known = transactions.where(F.col("id_user").isNotNull())
+    pairs = scratch.save(known.where(F.col("card_mask_hash").isNotNull()).select("card_mask_hash", "id_user").distinct())
+    first = scratch.save(pairs.groupBy("card_mask_hash").agg(F.min("id_user").alias("first")))
+    links = salted_lookup(pairs, first, "card_mask_hash", "inner").select("id_user", "first").distinct()
+    rings = connected_components(spark, links).withColumnRenamed("node", "id_user")
+    users = known.select("id_user").distinct().join(rings, "id_user", "left")
+    labels = scratch.save(users.select("id_user", F.coalesce("component", "id_user").alias("component")))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    cards = (
-        edges.join(labels, "id_user")
-        .groupBy("component")
-        .agg(F.count_distinct("card_mask_hash").alias("cards"))
-    )
-    return (
-        labels.join(sizes, "component")
-        .join(cards, "component", "left")
-        .select(
-            "id_user",
-            "component",
-            "component_size",
-            F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards"),
-        )
+    per_first = first.groupBy(F.col("first").alias("id_user")).agg(F.count(F.lit(1)).alias("n"))
+    cards = per_first.join(labels, "id_user").groupBy("component").agg(F.sum("n").alias("cards"))
+    totals = sizes.join(cards, "component", "left")
+    return salted_lookup(labels, totals, "component", "inner").select(
+        "id_user", "component", "component_size", F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards")
     )

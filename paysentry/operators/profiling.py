@@ -238,12 +238,12 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     return both.dropDuplicates(["col_a", "col_b"])
 
 
-def top_label_correlations(corr: DataFrame, label: str = "is_fraud", k: int = 10) -> DataFrame:
+def top_label_correlations(corr: DataFrame, label: str = "is_fraud", k: int | None = 10) -> DataFrame:
     cand = corr.where((F.col("col_a") == label) & (F.col("col_b") != label)).select(
         F.col("col_b").alias("feature"), "corr"
     )
     order = [F.desc_nulls_last("corr"), F.asc("feature")]
-    top = cand.orderBy(*order).limit(k)
+    top = cand if k is None else cand.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "feature", "corr")
 
 

@@ -143,7 +143,7 @@ def training_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             profiling.fraud_rate_by_category(ft), "fraud_rate", F.col("feature"), F.col("category_value"), ["n", "fraud_pct", "rank"]
         ),
         rows(
-            profiling.top_label_correlations(profiling.correlation_matrix(ft.drop("split")), k=100),
+            profiling.top_label_correlations(profiling.correlation_matrix(ft.drop("split")), k=None),
             "label_correlation",
             F.col("feature"),
             F.lit(None),

@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from paysentry.workspace import nothing_there
+
 _COMMIT_SCHEMA = T.StructType(
     [T.StructField("version", T.StringType()), T.StructField("rows", T.LongType())]
 )
@@ -50,7 +52,9 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     try:
         log = spark.read.schema(_COMMIT_SCHEMA).json(f"{table_dir}/commits/version=*")
         return sorted(r["version"] for r in log.select("version").collect())
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_there(error):
+            raise
         return []
 
 

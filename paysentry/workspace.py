@@ -14,6 +14,7 @@ import os
 import tempfile
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _LOCK = threading.Lock()
@@ -44,6 +45,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
 
 
+def nothing_there(error: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist (yet)."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def dataset_tag(data_dir: str) -> str:
     """A short, stable folder name for one input data folder."""
     norm = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
