@@ -111,3 +111,48 @@ def card_user_components(spark: SparkSession, transactions: DataFrame) -> DataFr
     return salted_lookup(labels, totals, "component", "inner").select(
         "id_user", "component", "component_size", F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards")
     )
+
+
+def fraud_rings(spark: SparkSession, users: DataFrame, transactions: DataFrame, most_users: int = 50) -> DataFrame:
+    """Groups of two or more users linked by cards they share, with the confirmed fraud in each.
+
+    A card with more than ``most_users`` users is a placeholder for a missing card number and
+    links nobody.
+    """
+    scratch = Scratch(spark)
+    known = transactions.where(F.col("id_user").isNotNull() & F.col("card_mask_hash").isNotNull())
+    pairs = scratch.save(
+        known.groupBy("card_mask_hash", "id_user").agg(
+            F.count(F.lit(1)).alias("attempts"), F.min("timestamp_tr").alias("first_seen"), F.max("timestamp_tr").alias("last_seen")
+        )
+    )
+    cards = scratch.save(
+        pairs.groupBy("card_mask_hash")
+        .agg(F.min("id_user").alias("first"), F.count(F.lit(1)).alias("users"))
+        .where(F.col("users") <= most_users)
+        .drop("users")
+    )
+    kept = scratch.save(salted_lookup(pairs, cards, "card_mask_hash", "inner"))
+    rings = connected_components(spark, kept.select("id_user", "first")).select(
+        F.col("node").alias("id_user"), F.col("component").alias("ring_id")
+    )
+    activity = kept.groupBy("id_user").agg(
+        F.sum("attempts").alias("attempts"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )
+    # All users of a card are in one ring, so a card counts with its smallest user.
+    owned = cards.groupBy(F.col("first").alias("id_user")).agg(F.count(F.lit(1)).alias("cards"))
+    members = rings.join(activity, "id_user").join(owned, "id_user", "left").join(users.select("id_user", "is_fraud"), "id_user", "left")
+    report = members.groupBy("ring_id").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("is_fraud") == 1).alias("fraud_users"),
+        F.count_if(F.col("is_fraud") == 0).alias("good_users"),
+        F.count_if(F.col("is_fraud").isNull()).alias("unknown_users"),
+        F.coalesce(F.sum("cards"), F.lit(0)).alias("cards"),
+        F.sum("attempts").alias("attempts"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    percent = F.try_divide(F.lit(100.0) * F.col("fraud_users"), F.col("fraud_users") + F.col("good_users"))
+    return report.select(
+        "ring_id", "users", "fraud_users", "good_users", "unknown_users", percent.alias("fraud_pct"), "cards", "attempts", "first_seen", "last_seen"
+    )

@@ -296,3 +296,28 @@ def sort_user_time(df: DataFrame, tie: str = "id_tr") -> DataFrame:
     return df.orderBy(
         F.col("id_user").asc_nulls_last(), F.col("timestamp_tr").asc_nulls_last(), F.col(tie).asc()
     )
+
+
+def user_risk_profile(users: DataFrame, attempts: DataFrame, split: str) -> DataFrame:
+    """One row per user of a split from the rows of :func:`transaction_feature_table`: shares of
+    risky attempts, the largest card sharing and amount, and the shortest gap (-1 without one)."""
+    gap = F.col("seconds_since_last_trans")
+    shares = {
+        "geo_mismatch_mean": "geo_mismatch_score",
+        "name_in_email_share": "name_in_email",
+        "suspicious_holder_share": "is_suspicious_cardholder",
+        "prepaid_share": "is_prepaid_card",
+        "micro_share": "is_micro_payment",
+        "round_share": "is_round_amount",
+    }
+    profile = attempts.groupBy("id_user").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.sum(is_failed_attempt("status")).alias("failed_attempts"),
+        *[F.avg(column).alias(name) for name, column in shares.items()],
+        F.max("users_per_card").alias("users_per_card_max"),
+        F.max("amount_vs_user_avg").alias("amount_vs_user_avg_max"),
+        F.max("has_cvv_error_history").alias("cvv_history"),
+        F.min(F.when(gap != -1, gap)).alias("min_gap_seconds"),
+    )
+    joined = users.select(F.lit(split).alias("split"), "id_user").join(profile, "id_user", "left")
+    return joined.fillna({"min_gap_seconds": -1.0}).fillna(0).select("split", *profile.columns)

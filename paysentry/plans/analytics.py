@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.operators import cards, evaluation, profiling
+from paysentry.operators import cards, evaluation, profiling, velocity
 from paysentry.plans.features import feature_table, train_feature_table
 from paysentry.sources import store
 from paysentry.sources.tables import SPLITS, read_transactions, read_users
@@ -19,6 +19,27 @@ def card_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.card_user_counts(read_transactions(spark, data_dir))
 
 
+def fraud_ring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of train users linked by shared cards, and how much confirmed fraud each holds."""
+    return cards.fraud_rings(spark, read_users(spark, data_dir), read_transactions(spark, data_dir))
+
+
+def card_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts on a card: its attempts, failures and users in the last hour and day, per split."""
+    parts = [
+        velocity.card_velocity(read_transactions(spark, data_dir, split)).select(F.lit(split).alias("split"), "*") for split in SPLITS
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def user_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each attempt's recent past: the user's attempts and cards in the ten minutes and the day before."""
+    parts = [
+        velocity.user_velocity(read_transactions(spark, data_dir, split)).select(F.lit(split).alias("split"), "*") for split in SPLITS
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def top_shared_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.top_shared_cards(read_transactions(spark, data_dir), 20)
 

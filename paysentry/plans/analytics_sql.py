@@ -320,3 +320,38 @@ FROM h
 SEEDED_SAMPLE_SQL = """
 SELECT id_user FROM train_users ORDER BY md5('42:' || id_user::VARCHAR), id_user LIMIT 10000
 """
+
+_FAILED = "CASE WHEN lower(status) IN ('success', 'approved') THEN 0 ELSE 1 END"
+
+
+def _card_velocity(split: str) -> str:
+    def window(name: str, length: str) -> str:
+        return f"{name} AS (PARTITION BY card_mask_hash ORDER BY timestamp_tr RANGE BETWEEN INTERVAL '{length}' PRECEDING AND CURRENT ROW)"
+
+    return f"""(
+SELECT DISTINCT '{split}' AS split, card_mask_hash, timestamp_tr AS window_end,
+       count(*) OVER h AS attempts_1h, CAST(sum({_FAILED}) OVER h AS BIGINT) AS fails_1h, count(DISTINCT id_user) OVER h AS users_1h,
+       count(*) OVER d AS attempts_24h, CAST(sum({_FAILED}) OVER d AS BIGINT) AS fails_24h, count(DISTINCT id_user) OVER d AS users_24h
+FROM {split}_transactions
+WHERE card_mask_hash IS NOT NULL AND timestamp_tr IS NOT NULL
+WINDOW {window("h", "59 minutes 59.999999 seconds")}, {window("d", "23 hours 59 minutes 59.999999 seconds")})"""
+
+
+def _user_velocity(split: str) -> str:
+    def window(name: str, length: str) -> str:
+        frame = f"RANGE BETWEEN INTERVAL '{length}' PRECEDING AND INTERVAL '1 microsecond' PRECEDING"
+        return f"{name} AS (PARTITION BY id_user ORDER BY timestamp_tr {frame})"
+
+    columns = ["count(*) OVER m", "count(DISTINCT card_mask_hash) OVER m", "count(*) OVER d", "count(DISTINCT card_mask_hash) OVER d"]
+    names = ["attempts_10m", "cards_10m", "attempts_24h", "cards_24h"]
+    known = "id_user IS NOT NULL AND timestamp_tr IS NOT NULL"
+    return f"""(
+SELECT '{split}' AS split, id_tr, id_user, timestamp_tr, {", ".join(f"{c} AS {n}" for c, n in zip(columns, names))}
+FROM {split}_transactions WHERE {known}
+WINDOW {window("m", "10 minutes")}, {window("d", "24 hours")}
+UNION ALL
+SELECT '{split}', id_tr, id_user, timestamp_tr, NULL, NULL, NULL, NULL FROM {split}_transactions WHERE NOT ({known}))"""
+
+
+CARD_VELOCITY_WINDOWS_SQL = f"SELECT * FROM {_card_velocity('train')} UNION ALL SELECT * FROM {_card_velocity('test')}"
+USER_VELOCITY_WINDOWS_SQL = f"SELECT * FROM {_user_velocity('train')} UNION ALL SELECT * FROM {_user_velocity('test')}"

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from paysentry.operators import transaction_features as tf
 from paysentry.operators import user_features as uf
-from paysentry.sources import store
-from paysentry.sources.tables import SPLITS, read_transactions, read_users
+from paysentry.sources import csv, store
+from paysentry.sources.tables import SPLITS, TEST_USERS_SCHEMA, TRANSACTIONS_SCHEMA, USERS_SCHEMA, input_fingerprint, read_transactions, read_users
 from paysentry.workspace import job_dir
 
 
@@ -41,12 +41,17 @@ def user_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def published_features_dir(spark: SparkSession, data_dir: str, split: str) -> str:
+    """Folder of the published user feature table of a split, one for each state of its input files."""
+    state = input_fingerprint(spark, data_dir, [f"{split}_users", f"{split}_transactions"])
+    return job_dir(spark, data_dir, "user_features", split, f"input-{state}")
+
+
 def user_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the train and test user feature tables; return both."""
     out = []
     for split in SPLITS:
-        table = job_dir(spark, data_dir, "user_features", split)
-        path = store.publish(feature_table(spark, data_dir, split), table)
+        path = store.publish(feature_table(spark, data_dir, split), published_features_dir(spark, data_dir, split))
         out.append(spark.read.parquet(path))
     return out[0].unionByName(out[1])
 
@@ -96,14 +101,52 @@ def transaction_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*tf.FEATURE_TABLE_COLUMNS)
 
 
+def user_attempt_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts' risk features rolled up to one row per user of both splits."""
+    parts = [
+        tf.user_risk_profile(read_users(spark, data_dir, split), attempt_feature_table(spark, data_dir, split), split)
+        for split in SPLITS
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def export_csv(df: DataFrame, data_dir: str, name: str) -> str:
+    """Write a CSV folder with a header as the newest version of an export; return its path."""
+    path = job_dir(df.sparkSession, data_dir, "csv_export", f"{name}-{store.new_version()}")
+    csv.write_csv(df, path)
+    return path
+
+
 def feature_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the train user feature table as a CSV folder with a header and read it
     back with the table's declared schema."""
-    from paysentry.sources import csv
-    from paysentry.sources.store import new_version
-
     table = feature_table(spark, data_dir, "train")
-    path = job_dir(spark, data_dir, "csv_export", f"train_features-{new_version()}")
-    csv.write_csv(table, path)
     # Only empty fields are missing in this export; text such as 'NA' is data.
-    return csv.read_csv_typed(spark, path, table.schema, null_tokens=[""])
+    return csv.read_csv_typed(spark, export_csv(table, data_dir, "train_features"), table.schema, null_tokens=[""])
+
+
+def feature_csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the train user feature table as CSV and report the type that each column's text has."""
+    return csv.inferred_types(spark, export_csv(feature_table(spark, data_dir, "train"), data_dir, "train_features"))
+
+
+def user_features_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User feature tables of both splits built from raw CSV files, and exported as CSV.
+
+    The raw files are written from the data folder's tables first; then only they are read.
+    """
+    out = []
+    for split in SPLITS:
+        users_schema = USERS_SCHEMA if split == "train" else TEST_USERS_SCHEMA
+        users = read_users(spark, data_dir, split).select(*users_schema.names)
+        users_path = export_csv(users, data_dir, f"{split}_users")
+        attempts_path = export_csv(read_transactions(spark, data_dir, split), data_dir, f"{split}_transactions")
+        table = uf.user_feature_table(
+            csv.read_csv_typed(spark, users_path, users_schema).withColumns(
+                {} if split == "train" else {"is_fraud": F.lit(None).cast("int")}
+            ),
+            csv.read_csv_typed(spark, attempts_path, TRANSACTIONS_SCHEMA),
+            split,
+        )
+        out.append(csv.read_csv_typed(spark, export_csv(table, data_dir, f"{split}_features"), table.schema, null_tokens=[""]))
+    return out[0].unionByName(out[1])

@@ -223,3 +223,20 @@ def _attempt_table(split: str) -> str:
 TRANSACTION_FEATURE_TABLE_SQL = (
     f"SELECT * FROM {_attempt_table('train')} UNION ALL SELECT * FROM {_attempt_table('test')}"
 )
+
+
+def _risk_profile(split: str) -> str:
+    return f"""(
+SELECT '{split}' AS split, u.id_user, count(a.id_tr) AS attempts,
+       count(a.id_tr) FILTER (WHERE coalesce(lower(a.status), '') NOT IN ('success', 'approved')) AS failed_attempts,
+       coalesce(avg(geo_mismatch_score), 0) AS geo_mismatch_mean, coalesce(avg(name_in_email), 0) AS name_in_email_share,
+       coalesce(avg(is_suspicious_cardholder), 0) AS suspicious_holder_share, coalesce(avg(is_prepaid_card), 0) AS prepaid_share,
+       coalesce(avg(is_micro_payment), 0) AS micro_share, coalesce(avg(is_round_amount), 0) AS round_share,
+       coalesce(max(users_per_card), 0) AS users_per_card_max, coalesce(max(amount_vs_user_avg), 0) AS amount_vs_user_avg_max,
+       coalesce(max(has_cvv_error_history), 0) AS cvv_history,
+       coalesce(min(seconds_since_last_trans) FILTER (WHERE seconds_since_last_trans <> -1), -1) AS min_gap_seconds
+FROM {split}_users u LEFT JOIN {_attempt_table(split)} a ON a.id_user = u.id_user
+GROUP BY u.id_user)"""
+
+
+USER_ATTEMPT_RISK_PROFILE_SQL = f"SELECT * FROM {_risk_profile('train')} UNION ALL SELECT * FROM {_risk_profile('test')}"

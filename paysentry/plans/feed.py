@@ -73,9 +73,9 @@ def transactions_upsert_from_feed(spark: SparkSession, data_dir: str) -> DataFra
 
 def user_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the train user feature table for the users the feed touched."""
-    from paysentry.plans.features import feature_table
+    from paysentry.plans.features import feature_table, published_features_dir
 
-    table = job_dir(spark, data_dir, "user_features", "train")
+    table = published_features_dir(spark, data_dir, "train")
     previous = store.read_current(spark, table)
     if previous is None:
         previous = feature_table(spark, data_dir, "train")

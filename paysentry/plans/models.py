@@ -1,6 +1,6 @@
 """Model jobs: training, scoring, saved artifacts and their reports.
 
-Training is the expensive step, so a committed training run over the same data folder
+Training is the expensive step, so a committed training run over the same train files
 and settings is reused by every job below; ``fraud_model_training`` with
 ``retrain=True`` always starts a new run.
 """
@@ -15,6 +15,7 @@ from paysentry.models.boosting import BoostingParams
 from paysentry.operators import evaluation
 from paysentry.plans.features import feature_table
 from paysentry.sources import store
+from paysentry.sources.tables import input_fingerprint, read_users
 from paysentry.workspace import application_id, dataset_tag, job_dir
 
 DEFAULT_PARAMS = BoostingParams()
@@ -26,8 +27,9 @@ def models_dir(spark: SparkSession, data_dir: str) -> str:
     return job_dir(spark, data_dir, "fraud_models")
 
 
-def _settings(data_dir: str) -> dict:
-    return {"data": dataset_tag(data_dir), "format": TRAINING_FORMAT}
+def _settings(spark: SparkSession, data_dir: str) -> dict:
+    files = input_fingerprint(spark, data_dir, ["train_users", "train_transactions"])
+    return {"data": dataset_tag(data_dir), "files": files, "format": TRAINING_FORMAT}
 
 
 # Loaded runs per (application, models folder, settings): loading reads every fold's
@@ -43,7 +45,8 @@ def trained_models(
     import json
 
     root = models_dir(spark, data_dir)
-    settings = {"params": params.as_dict(), **_settings(data_dir)}
+    data = _settings(spark, data_dir)
+    settings = {"params": params.as_dict(), **data}
     key = (application_id(spark), root, json.dumps(settings, sort_keys=True))
     if not retrain:
         if key in _LOADED:
@@ -53,7 +56,7 @@ def trained_models(
             _LOADED[key] = found
             return found
     run_dir = tr.train_fraud_models(
-        spark, feature_table(spark, data_dir, "train"), feature_table(spark, data_dir, "test"), root, params, _settings(data_dir)
+        spark, feature_table(spark, data_dir, "train"), feature_table(spark, data_dir, "test"), root, params, data
     )
     fm = tr.load_run(spark, run_dir)
     fm.settings = settings
@@ -75,7 +78,7 @@ def fraud_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     fm = trained_models(spark, data_dir)
     report = evaluation.classification_metrics(tr.oof_scores(spark, fm), fm.threshold)
     store.publish(report, job_dir(spark, data_dir, "oof_report"))
-    scores = spark.read.parquet(f"{fm.run_dir}/test_scores")
+    scores = tr.ensemble_scores(fm, feature_table(spark, data_dir, "test"))
     decisions = evaluation.apply_threshold(scores, fm.threshold).select("id_user", "is_fraud")
     path = store.publish(decisions, job_dir(spark, data_dir, "fraud_decisions"))
     return spark.read.parquet(path)
@@ -127,8 +130,6 @@ def score_users_with_saved_model(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _sampled_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paysentry.sources.tables import read_users
-
     sample = evaluation.seeded_sample(read_users(spark, data_dir), n=10000, seed=42)
     return feature_table(spark, data_dir, "train").join(sample, "id_user", "left_semi")
 

@@ -8,6 +8,7 @@ zone (``timestamp_ntz``), which keeps every result independent of the session ti
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 USERS_SCHEMA = T.StructType(
@@ -84,8 +85,6 @@ def read_users(spark: SparkSession, data_dir: str, split: str = "train") -> Data
     """``train_users`` or ``test_users``; test users get a null ``is_fraud``."""
     if split == "train":
         return read_table(spark, data_dir, "train_users", USERS_SCHEMA)
-    from pyspark.sql import functions as F
-
     df = read_table(spark, data_dir, f"{split}_users", TEST_USERS_SCHEMA)
     return df.withColumn("is_fraud", F.lit(None).cast("int"))
 
@@ -96,3 +95,14 @@ def read_transactions(spark: SparkSession, data_dir: str, split: str = "train")
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transaction_feed", FEED_SCHEMA)
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A short text that changes when a file of these tables is added, removed or rewritten.
+
+    Only names, sizes and times of the files are read, never their contents.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(data_dir, n) for n in names])
+    mark = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    found = files.agg(F.bit_xor(mark).alias("mark"), F.count(F.lit(1)).alias("files")).first()
+    return f"{(found['mark'] or 0) & (2**64 - 1):016x}-{found['files']}"
