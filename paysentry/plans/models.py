@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paysentry.models import encoding as enc
 from paysentry.models import training as tr
 from paysentry.models.boosting import BoostingParams
-from paysentry.operators import evaluation
-from paysentry.plans.features import feature_table
-from paysentry.sources import store
+from paysentry.operators import evaluation, score_reports
+from paysentry.plans.features import export_csv, feature_table, user_features_from_csv
+from paysentry.sources import csv, store
 from paysentry.sources.tables import input_fingerprint, read_users
 from paysentry.workspace import application_id, dataset_tag, job_dir
 
@@ -129,6 +129,24 @@ def score_users_with_saved_model(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(path).select("id_user", "score", "is_fraud")
 
 
+def score_gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much confirmed fraud each tenth of the train users holds, by out-of-fold score."""
+    return score_reports.score_gains(spark, tr.oof_scores(spark, trained_models(spark, data_dir)))
+
+
+def decision_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registration day, the share of test users that the saved models flag, and their scores."""
+    return score_reports.decision_drift(read_users(spark, data_dir, "test"), score_users_with_saved_model(spark, data_dir))
+
+
+def score_users_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide on test users that arrive as raw CSV files; export and return (id_user, is_fraud)."""
+    fm = trained_models(spark, data_dir)
+    arrived = user_features_from_csv(spark, data_dir).where("split = 'test'")
+    decided = evaluation.apply_threshold(tr.ensemble_scores(fm, arrived), fm.threshold).select("id_user", "is_fraud")
+    return csv.read_csv_typed(spark, export_csv(decided, data_dir, "results"), decided.schema)
+
+
 def _sampled_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = evaluation.seeded_sample(read_users(spark, data_dir), n=10000, seed=42)
     return feature_table(spark, data_dir, "train").join(sample, "id_user", "left_semi")
