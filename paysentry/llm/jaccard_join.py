@@ -87,15 +87,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 80, w
     # it, then whatever else shares a key.  Each step compares only what is not yet connected.
     sets = _shingle_sets(scratch, texts, stars, width)
     links = scratch.save(_verified(stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, threshold))
+    scratch.drop(sets)
     label = scratch.save(connected_components(spark, links))
     for rest in (lambda: stars, lambda: _unsettled_pairs(scratch, shared, label, brief, threshold)):
         pairs = scratch.save(_apart(rest(), label))
         if pairs.isEmpty():
             continue
-        more = scratch.save(_verified(pairs, _shingle_sets(scratch, texts, pairs, width), threshold))
+        sets = _shingle_sets(scratch, texts, pairs, width)
+        more = scratch.save(_verified(pairs, sets, threshold))
+        scratch.drop(sets)
         if not more.isEmpty():
             links = links.unionByName(more)
             label = scratch.save(connected_components(spark, links))
+    for table in (shared, brief, stars):
+        scratch.drop(table)
 
     named = classes.join(label.withColumnRenamed("node", "rep"), "rep", "left").select(
         *same, F.coalesce("component", "rep").alias("component_id")
