@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 import sys
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysentry.llm.shingles import shingle_set
 from paysentry.llm.svm import fit_scored, in_groups, labelled_sample, probability
 
 DECAY = 0.7
@@ -117,17 +117,35 @@ class SubsequenceKernel:
         return out
 
 
+def without_copies(texts: list[str], labels: np.ndarray, threshold: int = 80) -> list[int]:
+    """The places of the texts that are no near copies of an earlier one with the same label.
+    Near copies share ``threshold`` percent of their five-word shingles."""
+    sets = [shingle_set(text) for text in texts]
+    known, uses = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+    holders: dict[tuple[int, int], list[int]] = {}
+    kept = []
+    for i, (x, label) in enumerate(zip(sets, labels.tolist(), strict=True)):
+        # Two near copies have one of their rarest shingles in common.
+        count = uses[np.searchsorted(known, x)]
+        rarest = np.lexsort((x, count))[: len(x) * (100 - threshold) // 100 + 1]
+        keys = [(label, shingle) for shingle in x[rarest][count[rarest] > 1].tolist()]
+        for j in set().union(*(holders.get(key, ()) for key in keys)):
+            common = len(np.intersect1d(x, sets[j], assume_unique=True))
+            if 100 * common >= threshold * (len(x) + len(sets[j]) - common):
+                break
+        else:
+            kept.append(i)
+            for key in keys:
+                holders.setdefault(key, []).append(i)
+    return kept
+
+
 def choose_landmarks(texts: list[set[str]], toxic: np.ndarray, limit: int = 32, least_gain: float = 18.0) -> list[str]:
     """Word fragments of four to eight marks that tell toxic documents from clean ones, by
     the log likelihood ratio of their mentions.  Words that hold a chosen fragment count no
     further, so that the next fragment comes from another insult.  ``least_gain`` keeps out
     what a few documents have in common by chance."""
     mentions: dict[str, list[int]] = {}
-    # Near copies share most of their long words, and so the one with the smallest checksum;
-    # only the first of them counts.
-    marks = [min((zlib.crc32(w.encode("utf-8", "replace")) for w in words if len(w) > 7), default=-i) for i, words in enumerate(texts)]
-    first = {mark: i for i, mark in reversed([*enumerate(marks)])}.values()
-    texts, toxic = [texts[i] for i in first], toxic[[*first]]
     for words, label in zip(texts, toxic, strict=True):
         for word in words:
             mentions.setdefault(word, [0, 0])[label] += 1
@@ -213,9 +231,10 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, use: Column, per_class: i
     if not sample.usable:
         constant = float(sample.labels.mean()) if len(sample.labels) else 0.5
         return lambda text: F.lit(constant)
+    kept = without_copies(sample.texts, sample.labels)
     texts = [set(map(sys.intern, words_of(text))) for text in sample.texts]
     sample.texts.clear()
-    kernel = SubsequenceKernel(choose_landmarks(texts, sample.labels))
+    kernel = SubsequenceKernel(choose_landmarks([texts[i] for i in kept], sample.labels[kept]))
     mapped = _WordValues(kernel).features(texts)
     every = np.arange(2 * kernel.size)
     weights, a, b = fit_scored([(every, row) for row in mapped], sample, len(every), strength=1.0)

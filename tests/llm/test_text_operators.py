@@ -197,3 +197,11 @@ def test_models_without_examples_of_both_classes(spark, model):
 def test_landmarks_skip_what_clean_documents_share():
     texts = [{"common", "badword"} for _ in range(30)] + [{"common", "fine"} for _ in range(300)]
     assert all("comm" not in x for x in toxicity.choose_landmarks(texts, np.array([1] * 30 + [0] * 300)))
+
+
+def test_only_near_copies_count_once():
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+    texts = [" ".join(["longestword", *(f"v{rng.randrange(10**6)}" for _ in range(60))]) for _ in range(5)]
+    texts += [" ".join(base), " ".join([*base, "more"]), " ".join([*base, "insult"]), "", ""]
+    assert toxicity.without_copies(texts, np.array([1, 1, 1, 0, 0, 0, 0, 1, 0, 0])) == [0, 1, 2, 3, 4, 5, 7, 8, 9]
