@@ -6,15 +6,18 @@ inserted or gaps between them, and with endings never seen before.
 
 Landmarks are the word fragments that best tell toxic from clean training documents.  A
 document's features are the largest and the summed kernel values of its words for each
-landmark, mapped by the landmarks' own kernel matrix (the Nystroem approximation), and a
-linear hinge-loss classifier is fitted on them.
+landmark, mapped by the landmarks' own kernel matrix (the Nystroem approximation), and the
+share of its words that come close to any landmark.  The share carries over between
+languages, so that one with few toxic examples learns from the others.  A linear hinge-loss
+classifier is fitted on these features.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -34,10 +37,11 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _SPELLED = re.compile(r"(?:(?<!\w)\w[^\w\n]{1,3}){3,}\w(?!\w)")
 
 
-def words_of(text: str) -> set[str]:
-    """The distinct words in lower case; letters spelled out one by one also make a word."""
+def words_of(text: str) -> Counter[str]:
+    """How often each word occurs, in lower case; letters spelled out one by one also make a
+    word."""
     text = text.lower()
-    words = set(text.split())
+    words = Counter(text.split())
     if len([word for word in words if len(word) == 1]) > 2:
         words.update(_NOT_LETTERS.sub("", m[0]) for m in _SPELLED.finditer(text))
     return words
@@ -140,7 +144,7 @@ def without_copies(texts: list[str], labels: np.ndarray, threshold: int = 80) ->
     return kept
 
 
-def choose_landmarks(texts: list[set[str]], toxic: np.ndarray, limit: int = 32, least_gain: float = 18.0) -> list[str]:
+def choose_landmarks(texts: list[Mapping[str, int]], toxic: np.ndarray, limit: int = 64, least_gain: float = 15.0) -> list[str]:
     """Word fragments of four to eight marks that tell toxic documents from clean ones, by
     the log likelihood ratio of their mentions.  Words that hold a chosen fragment count no
     further, so that the next fragment comes from another insult.  ``least_gain`` keeps out
@@ -197,9 +201,10 @@ class _WordValues:
         self._seen: set[str] = set()
         self._close: dict[str, np.ndarray] = {}
 
-    def features(self, texts: list[set[str]]) -> np.ndarray:
-        """For every document its largest value for each landmark, then its sum of values in
-        relation to its number of words; low values count as none."""
+    def features(self, texts: list[Mapping[str, int]]) -> np.ndarray:
+        """For every document its largest value for each landmark, then its sum of values and
+        its number of words close to any landmark, both in relation to its number of words;
+        low values count as none."""
         new = list(set().union(*texts) - self._seen)
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
@@ -208,19 +213,24 @@ class _WordValues:
             for i in np.flatnonzero(values.any(axis=1)):
                 self._close[part[i]] = np.minimum(values[i], 2 * self._kernel.own)
         self._seen.update(new)
-        out = np.zeros((len(texts), 2, self._kernel.size))
-        for row, words in zip(out, texts, strict=True):
-            for word in words & self._close.keys():
-                np.maximum(row[0], self._close[word], out=row[0])
-                row[1] += self._close[word]
-            row[1] *= 20 / (20 + len(words))
+        out, hits = np.zeros((len(texts), 2, self._kernel.size)), np.zeros(len(texts))
+        for i, (row, words) in enumerate(zip(out, texts, strict=True)):
+            for word in words.keys() & self._close.keys():
+                value = self._close[word]
+                np.maximum(row[0], value, out=row[0])
+                row[1] += words[word] * value
+                # The power makes half a likeness count for little, however often it occurs.
+                hits[i] += words[word] * min((value / self._kernel.own).max(), 1.0) ** 8
+            share = 50 / (50 + sum(words.values()))
+            row[1] *= share
+            hits[i] *= 3 * share
         if len(self._seen) > _KNOWN_WORDS:
             self._seen.clear()
             self._close.clear()
-        return (out @ self._kernel.root).reshape(len(texts), -1)
+        return np.c_[(out @ self._kernel.root).reshape(len(texts), -1), hits]
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame, use: Column, per_class: int = 1500) -> Callable[[Column], Column]:
+def toxicity_model(docs: DataFrame, labels: DataFrame, use: Column, per_class: int = 2000) -> Callable[[Column], Column]:
     """A function from a text column to the probability that the text is toxic.
 
     Learns from at most ``per_class`` labelled documents of either class that ``use`` (a
@@ -232,11 +242,11 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, use: Column, per_class: i
         constant = float(sample.labels.mean()) if len(sample.labels) else 0.5
         return lambda text: F.lit(constant)
     kept = without_copies(sample.texts, sample.labels)
-    texts = [set(map(sys.intern, words_of(text))) for text in sample.texts]
+    texts = [{sys.intern(word): n for word, n in words_of(text).items()} for text in sample.texts]
     sample.texts.clear()
     kernel = SubsequenceKernel(choose_landmarks([texts[i] for i in kept], sample.labels[kept]))
     mapped = _WordValues(kernel).features(texts)
-    every = np.arange(2 * kernel.size)
+    every = np.arange(2 * kernel.size + 1)
     weights, a, b = fit_scored([(every, row) for row in mapped], sample, len(every), strength=1.0)
 
     @F.pandas_udf("double")

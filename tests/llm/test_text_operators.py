@@ -205,3 +205,12 @@ def test_only_near_copies_count_once():
     texts = [" ".join(["longestword", *(f"v{rng.randrange(10**6)}" for _ in range(60))]) for _ in range(5)]
     texts += [" ".join(base), " ".join([*base, "more"]), " ".join([*base, "insult"]), "", ""]
     assert toxicity.without_copies(texts, np.array([1, 1, 1, 0, 0, 0, 0, 1, 0, 0])) == [0, 1, 2, 3, 4, 5, 7, 8, 9]
+
+
+def test_toxic_documents_are_found_in_every_language(spark):
+    docs, labels = (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    score = toxicity_model(docs, labels, ~held_out)
+    toxic = docs.join(labels.where(held_out & (F.col("toxic") == 1)), "doc_id").select("lang", score(F.col("text")).alias("score"))
+    found = {r.lang: r.found for r in toxic.groupBy("lang").agg(F.avg((F.col("score") >= 0.5).cast("int")).alias("found")).collect()}
+    assert set(found) == {"de", "en", "es", "fr"} and min(found.values()) > 0.6
