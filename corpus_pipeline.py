@@ -39,13 +39,20 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.  Rows without an id
-    stay, and of rows that share an id one does."""
-    groups = near_duplicates(spark, docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    """One row of each group of near copies, with the smallest id.  Rows without an id stay.
+    Different texts under one id are rows of their own; a row repeated with its id and text
+    counts once."""
+    known = docs.where("doc_id is not null")
+    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows = docs.withColumn("row_key", F.col("doc_id").cast("long"))
+    else:  # ids do not tell the rows apart, numbers in the order of the ids do
+        numbered = known.dropDuplicates(["doc_id", "text"]).orderBy("doc_id", F.xxhash64("text"))
+        numbered = numbered.withColumn("row_key", F.monotonically_increasing_id())
+        without = docs.where("doc_id is null").withColumn("row_key", F.lit(None).cast("long"))
+        rows = Scratch(spark).save(numbered.unionByName(without))
+    groups = near_duplicates(spark, rows.select(F.col("row_key").alias("doc_id"), "text"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_key"))
+    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_copies
 from paysentry.llm import toxicity
 from paysentry.llm.jaccard_join import near_duplicates
 from paysentry.llm.licence_scan import NOTICES, scan_licences
@@ -214,3 +215,13 @@ def test_toxic_documents_are_found_in_every_language(spark):
     toxic = docs.join(labels.where(held_out & (F.col("toxic") == 1)), "doc_id").select("lang", score(F.col("text")).alias("score"))
     found = {r.lang: r.found for r in toxic.groupBy("lang").agg(F.avg((F.col("score") >= 0.5).cast("int")).alias("found")).collect()}
     assert set(found) == {"de", "en", "es", "fr"} and min(found.values()) > 0.6
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(3))
+    rows = [(None, a), (None, b), (None, b), (1, a), (1, a), (2, b), (2, c), (3, a + " more"), (4, None), (4, None), (5, "")]
+    kept = lambda rows: sorted(map(tuple, drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()), key=str)
+    assert kept(rows) == sorted([(None, a), (None, b), (None, b), (1, a), (2, b), (2, c), (4, None), (5, "")], key=str)
+    assert kept([(3, a), (4, a + " more"), (5, b), (None, b)]) == sorted([(3, a), (5, b), (None, b)], key=str)
+    assert kept([(3, a), (3, a)]) == [(3, a)]
