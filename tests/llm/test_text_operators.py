@@ -225,3 +225,21 @@ def test_near_copies_are_dropped_by_row(spark):
     assert kept(rows) == sorted([(None, a), (None, b), (None, b), (1, a), (2, b), (2, c), (4, None), (5, "")], key=str)
     assert kept([(3, a), (4, a + " more"), (5, b), (None, b)]) == sorted([(3, a), (5, b), (None, b)], key=str)
     assert kept([(3, a), (3, a)]) == [(3, a)]
+
+
+def test_wrapped_licence_notices_are_found(spark, sf001):
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    prose = "The river was high in spring.\nNobody crossed it before May."
+    texts = [gpl, mpl, f"{prose}\n\n{gpl}\n\n{mpl}", f"{prose}\n{mpl}\n{prose}", f"{prose}\nReleased under the MIT License.\n{prose}", prose]
+    corpus = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
+    rows = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = scan_licences(spark, corpus.unionByName(rows)).where("doc_id < 0").collect()
+    assert sorted((-1 - r.doc_id, r.paragraph, r.family) for r in found) == [
+        (0, 0, "gpl"), (1, 0, "mpl"), (2, 3, "gpl"), (2, 8, "mpl"), (3, 2, "mpl"), (4, 2, "mit")
+    ]
