@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysentry.llm.decontamination import contamination
 from paysentry.llm.embedding_dedup import near_duplicate_vectors
+from paysentry.llm.hard_negatives import hard_negatives
 from paysentry.llm.jaccard_join import near_duplicates
 from paysentry.llm.licence_scan import scan_licences
 from paysentry.llm.mixing import blank_separated, mix_sources
@@ -16,7 +18,8 @@ from paysentry.llm.quality import quality_model
 from paysentry.llm.token_counts import context_totals, token_counter
 from paysentry.llm.topk_search import top_k
 from paysentry.llm.toxicity import toxicity_model
-from paysentry.llm.vectors import usable_vectors
+from paysentry.llm.vectors import is_usable, usable_vectors, whole_steps
+from paysentry.llm.whitening import whiten
 from paysentry.scratch import Scratch
 from paysentry.sources.tables import table_path
 
@@ -42,6 +45,28 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(spark, _table(spark, data_dir, "embeddings"))
 
 
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, what scores close below its nearest neighbours of the same
+    label but has another one.  A seventh of the labels is moved on by one first, as labels that
+    are wrong now and then are what hard negatives are mined with in practice."""
+    rows = _table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")) & F.col("vec_id").isNotNull() & F.col("label").isNotNull())
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    row = F.min(F.struct(label.alias("label"), whole_steps(F.col("embedding"), 256).alias("terms"))).alias("row")
+    return hard_negatives(spark, rows.groupBy("vec_id").agg(row).select("vec_id", "row.*"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document repeats word for word of the benchmark's items."""
+    return contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first sixteen whitened components of every embedding, in steps of 1/64."""
+    rows = _table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    terms = F.transform(whole_steps(F.col("embedding"), 64), lambda x: x + 1_000_000)
+    return whiten(spark, rows.select("vec_id", terms.alias("terms"))).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order of training in which no source is repeated more than twice as often as the
     largest: one row per document and copy."""

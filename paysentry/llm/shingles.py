@@ -27,7 +27,7 @@ def distinct(x: np.ndarray) -> np.ndarray:
     return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
 
 
-def _blocks(data: bytes) -> Iterator[bytes]:
+def pieces(data: bytes) -> Iterator[bytes]:
     """The text in pieces of about a megabyte, cut at white space."""
     start = 0
     while start < len(data):
@@ -41,7 +41,7 @@ def word_hashes(text: str) -> np.ndarray:
     """One hash per word; words are runs without ASCII white space, A-Z in lower case."""
     data = text.encode("utf-8", "surrogatepass").translate(_LOWER)
     return np.concatenate(
-        [np.fromiter(map(xxhash.xxh3_64_intdigest, part.split()), np.uint64) for part in _blocks(data)]
+        [np.fromiter(map(xxhash.xxh3_64_intdigest, part.split()), np.uint64) for part in pieces(data)]
         or [np.empty(0, np.uint64)]
     )
 

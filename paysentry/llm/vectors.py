@@ -10,12 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def is_usable(vector: Column) -> Column:
+    """Whether a vector is there and holds no null, NaN or infinite parts."""
+    odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return vector.isNotNull() & ~odd
+
+
+def whole_steps(vector: Column, steps: int) -> Column:
+    """The vector's parts in steps of ``1 / steps``, rounded down."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * steps))
+
+
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``(vec_id, embedding)`` with one row per id (the smallest vector where an id repeats);
     without null ids and without vectors that are null or hold null, NaN or infinite parts."""
-    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~odd).groupBy("vec_id").agg(
+    return vectors.where(F.col("vec_id").isNotNull() & is_usable(F.col("embedding"))).groupBy("vec_id").agg(
         F.min("embedding").alias("embedding")
     )
 
