@@ -5,23 +5,24 @@ into the same segments; two sets that differ in few shingles differ in few segme
 the pigeonhole principle they agree in some of them.
 
 * A set of ``s`` shingles differs from a partner by at most ``d = (s + s/t) (1-t)/(1+t)``
-  shingles at threshold ``t``.  It is indexed under ``d + 1`` of its non-empty segments, the
-  cheapest by one order that all sets share: two partners then have one of them in common.
-* The cost of a segment is the document frequency of its rarest shingle, counted over all
-  documents.  Passages that many documents share are expensive and hardly ever indexed.
-* A set with too few non-empty segments for this (nearly always a very small one) is also
-  indexed under coarser segments with all their one-deletion neighbourhoods: of ``d/2 + 1``
-  coarse segments, one differs in at most one shingle.
+  shingles at threshold ``t``.  The universe has two parts, shingles that are rare in the whole
+  corpus and common ones, mostly from passages that many documents share.  A set is indexed
+  under ``d + 1`` segments of its rare shingles; two partners have one of them in common.
+* If it has only ``r <= d`` of them, a partner may have none in common.  But then it differs in
+  all of these, which leaves ``d - r`` for the common shingles.  So those are cut into more than
+  ``d - r`` large segments, one of which is the same in both.  Of the smallest sets the segment
+  with all common shingles also has its one-deletion neighbours.
+
+So a key for common shingles always joins many of them, and few documents have such keys.
 
 Candidates are verified exactly on the whole sets.  Each group of sets under one key is
-compared with one pivot first; only members that these links leave in different components
-are then compared with each other, so a group of copies costs one comparison a member.
+compared with one pivot first, so a group of copies costs one comparison a member.  Only members
+that these links leave in different components are then compared with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,16 @@ from paysentry.operators.components import connected_components
 from paysentry.scratch import Scratch
 
 #: Shingle counts are kept in so many hashed counters; the heaviest HEAVY_LIMIT of them are
-#: sent to every task (3 MB) and order the segments by cost.  They never decide what links.
+#: sent to every task (2 MB) and stand for common shingles.  They never decide what links.
 COUNTERS = 1 << 22
 HEAVY_LIMIT = 1 << 18
-#: Members of an expensive key are spread over so many sub-groups.
+#: Members of an key for common shingles are spread over so many sub-groups.
 SALTS = 64
+#: Keys of up to so many documents give pairs at once; those of up to so many compare them in
+#: one task.  Beyond that, the documents are told apart by all their shingles.
+FEW, CROWD = 8, 1024
 _BAND = 4
+_FINEST = 1 << 16
 #: 64-bit words of a parity sketch.
 _SKETCH = 16
 
@@ -73,9 +78,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 80, w
         .limit(HEAVY_LIMIT)
         .toPandas()
     )
-    heavy_keys = heavy["bucket"].to_numpy(np.int64), np.log2(heavy["docs"].to_numpy(np.float64) + 1).astype(np.uint8) + 1
+    common = heavy["bucket"].to_numpy(np.int64)
 
-    keys = texts.where("doc_id is not null").mapInArrow(_segment_keys(width, threshold, *heavy_keys), "doc_id long, keys array<long>")
+    keys = texts.where("doc_id is not null").mapInArrow(_segment_keys(width, threshold, common), "doc_id long, keys array<long>")
     reps = classes.select(F.col("rep").alias("doc_id")).distinct()
     index = keys.join(reps, "doc_id", "left_semi").select(F.explode("keys").alias("key"), "doc_id")
     shared = scratch.save(_with_pivots(index))
@@ -85,20 +90,32 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 80, w
 
     # First every document with its smallest pivot, then with those that this leaves apart from
     # it, then whatever else shares a key.  Each step compares only what is not yet connected.
-    sets = _shingle_sets(scratch, texts, stars, width)
+    sets = _shingle_sets(scratch, texts, _members(stars), width)
     links = scratch.save(_verified(stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, threshold))
     scratch.drop(sets)
     label = scratch.save(connected_components(spark, links))
-    for rest in (lambda: stars, lambda: _unsettled_pairs(scratch, shared, label, brief, threshold)):
-        pairs = scratch.save(_apart(rest(), label))
+
+    def joined(links: DataFrame, label: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The links and components with what ``pairs`` add."""
+        pairs = scratch.save(_apart(pairs, label))
         if pairs.isEmpty():
-            continue
-        sets = _shingle_sets(scratch, texts, pairs, width)
+            return links, label
+        sets = _shingle_sets(scratch, texts, _members(pairs), width)
         more = scratch.save(_verified(pairs, sets, threshold))
         scratch.drop(sets)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            label = scratch.save(connected_components(spark, links))
+        if more.isEmpty():
+            return links, label
+        links = links.unionByName(more)
+        return links, scratch.save(connected_components(spark, links))
+
+    links, label = joined(links, label, stars)
+    pairs, crowded = _unsettled_pairs(scratch, shared, label, brief, threshold)
+    links, label = joined(links, label, _possible_pairs(pairs, brief, threshold))
+    if not crowded.isEmpty():
+        sets = _shingle_sets(scratch, texts, crowded, width)
+        pairs = scratch.save(_crowded_pairs(scratch, sets, label, brief, threshold))
+        scratch.drop(sets)
+        links, label = joined(links, label, _possible_pairs(pairs, brief, threshold))
     for table in (shared, brief, stars):
         scratch.drop(table)
 
@@ -158,9 +175,9 @@ def _largest_difference(size: int, threshold: int) -> int:
     return (size + partner) * (100 - threshold) // (100 + threshold)
 
 
-def set_keys(x: np.ndarray, threshold: int, cost: np.ndarray) -> np.ndarray:
-    """The index keys of one set of shingle hashes; ``cost`` has one number per counter.
-    The lowest bit of a key says that its segment is expensive."""
+def set_keys(x: np.ndarray, threshold: int, known: np.ndarray) -> np.ndarray:
+    """The index keys of one set of shingle hashes; ``known`` marks the counters of
+    common ones.  The lowest bit of a key says that it stands for common shingles."""
     size, found = len(x), []
     differ = _largest_difference(size, threshold)
     if differ == 0:  # it links with equal sets only
@@ -169,19 +186,25 @@ def set_keys(x: np.ndarray, threshold: int, cost: np.ndarray) -> np.ndarray:
     while low * _BAND <= size:
         low *= _BAND
     bands = [low] if size * threshold // 100 >= low or low == _BAND else [low, low // _BAND]
-    weight = cost[x % np.uint64(COUNTERS)]
+    is_common = known[x % np.uint64(COUNTERS)]
+    common, rare = x[is_common], x[~is_common]
     for low in bands:
         top = low * _BAND * 100 // threshold
         salt = mix(np.uint64([low]))[0]
-        content, cheapest, _, _ = _segments(x, weight, max(16, top * 2 // 3), salt)
-        key = (content & ~np.uint64(1)) | (cheapest > 0)
-        found.append(key[np.lexsort((key, cheapest))[: differ + 1]])
-        if len(key) <= differ:
-            coarse = _largest_difference(top, threshold) // 2 + 1
-            content, _, of, total = _segments(x, weight, coarse, ~salt)
-            empty = np.setdiff1d(np.arange(coarse, dtype=np.uint64), of)
-            near = [content, _named(total[1], total[0], ~salt), _named(np.zeros_like(empty), empty, ~salt)]
-            found += [k & ~np.uint64(1) for k in near]
+        keys = _segments(rare, _FINEST if low == _BAND else top * 2 // 3, salt)
+        found.append(keys[np.argsort(keys)[: differ + 1]] & ~np.uint64(1))
+        # A partner without any of these segments differs in each of them, and so in at most
+        # this many common shingles:
+        left, parts = differ - len(keys), 1
+        while left >= 0:
+            keys = _segments(common, parts, salt ^ np.uint64(parts))
+            if parts == 1 and low == _BAND:
+                spread = mix(common + (salt ^ np.uint64(1)))
+                keys = np.r_[keys, _named(spread.sum(dtype=np.uint64) - spread, np.zeros(1, np.uint64), salt ^ np.uint64(1))]
+            found.append(keys | np.uint64(1))
+            if len(keys) > left or parts >= _FINEST:
+                break
+            parts *= 2
     return np.unique(np.concatenate(found))
 
 
@@ -190,33 +213,36 @@ def _named(total: np.ndarray, segment: np.ndarray, salt: np.uint64) -> np.ndarra
     return mix(total + mix(segment ^ salt))
 
 
-def _segments(x: np.ndarray, weight: np.ndarray, parts: int, salt: np.uint64):
-    """Keys and costs of the non-empty segments, their numbers, and for every shingle its
-    segment with the sum that is left without the shingle."""
+def _segments(x: np.ndarray, parts: int, salt: np.uint64) -> np.ndarray:
+    """Keys of the non-empty ones among ``parts`` segments of a set."""
+    if not len(x):
+        return x
     spread = mix(x + salt)
     of = (spread >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     order = np.argsort(of, kind="stable")
     of, spread = of[order], spread[order]
     starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
-    total = np.add.reduceat(spread, starts)
-    without = np.repeat(total, np.diff(np.r_[starts, len(of)])) - spread
-    return _named(total, of[starts], salt), np.minimum.reduceat(weight[order], starts), of[starts], (of, without)
+    return _named(np.add.reduceat(spread, starts), of[starts], salt)
 
 
-def _segment_keys(width: int, threshold: int, buckets: np.ndarray, costs: np.ndarray) -> Callable:
+def _segment_keys(width: int, threshold: int, common: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cost = np.zeros(COUNTERS, np.uint8)
-        cost[buckets] = costs
+        known = np.zeros(COUNTERS, bool)
+        known[common] = True
         for batch in batches:
-            keys = [set_keys(shingle_set(text, width), threshold, cost) for _, text in _each_text(batch)]
+            keys = [set_keys(shingle_set(text, width), threshold, known) for _, text in _each_text(batch)]
             yield pa.RecordBatch.from_arrays([batch.column(0), _longs(keys)], ["doc_id", "keys"])
 
     return run
 
 
-def _shingle_sets(scratch: Scratch, texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, shingles)``: the whole sets of the documents in ``pairs``."""
-    members = scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+
+def _shingle_sets(scratch: Scratch, texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """``(doc_id, shingles)``: the whole sets of the documents in ``members``."""
+    members = scratch.save(members)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,14 +254,14 @@ def _shingle_sets(scratch: Scratch, texts: DataFrame, pairs: DataFrame, width: i
 
 def _with_pivots(index: DataFrame) -> DataFrame:
     """The index rows whose key has two documents or more, each with its group's smallest.
-    Groups of expensive keys are split by a salt, and kept even where one part has one row."""
-    expensive = F.col("key").bitwiseAND(F.lit(1)) == 1
-    salt = F.when(expensive, F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).otherwise(0)
+    Groups of keys for common shingles are split by a salt, and kept even where one part has one row."""
+    common = F.col("key").bitwiseAND(F.lit(1)) == 1
+    salt = F.when(common, F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).otherwise(0)
     group = Window.partitionBy("key", "salt")
     return (
         index.withColumn("salt", salt)
         .select("key", "doc_id", F.min("doc_id").over(group).alias("pivot"), F.max("doc_id").over(group).alias("last"))
-        .where((F.col("pivot") < F.col("last")) | expensive)
+        .where((F.col("pivot") < F.col("last")) | common)
         .drop("last")
     )
 
@@ -255,10 +281,10 @@ def _similar(common: Column, n_a: Column, n_b: Column, threshold: int) -> Column
     return 100 * common >= threshold * (n_a + n_b - common)
 
 
-def _possible(a: str, b: str, words: int, threshold: int) -> Column:
+def _possible(a: str, b: str, threshold: int) -> Column:
     """What sizes and sketches say of two sets: false if they cannot be similar."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(words)), F.lit(0))
+    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(_SKETCH)), F.lit(0))
     return _similar(F.least(n_a, n_b), n_a, n_b, threshold) & ((100 + threshold) * apart <= (100 - threshold) * (n_a + n_b))
 
 
@@ -268,7 +294,7 @@ def _possible_pairs(pairs: DataFrame, brief: DataFrame, threshold: int) -> DataF
     gaps = F.zip_with("of_a.counts", "of_b.counts", lambda x, y: F.abs(x.cast("int") - y.cast("int")))
     apart = F.coalesce(F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap), F.lit(0))
     near = (100 + threshold) * apart <= (100 - threshold) * (F.col("of_a.n") + F.col("of_b.n"))
-    maybe = pairs.join(of_a, "a").join(of_b, "b").where(_possible("of_a", "of_b", _SKETCH, threshold)).where(near)
+    maybe = pairs.join(of_a, "a").join(of_b, "b").where(_possible("of_a", "of_b", threshold)).where(near)
     return maybe.select("a", "b").distinct()
 
 
@@ -292,23 +318,71 @@ def _apart(pairs: DataFrame, label: DataFrame) -> DataFrame:
     return placed.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
-def _unsettled_pairs(scratch: Scratch, shared: DataFrame, label: DataFrame, brief: DataFrame, threshold: int) -> DataFrame:
-    """Pairs under a common key that the links so far leave in different components, unless
-    their sizes or sketches prove them too different."""
-    placed = shared.select("key", "doc_id").join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+def _unsettled_pairs(scratch: Scratch, shared: DataFrame, label: DataFrame, brief: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs under a common key that the links so far leave in different components, and the
+    documents under keys with too many for that.  A key of a few documents gives all such pairs;
+    from a key of more only those that sizes and sketches allow leave the task."""
+    placed = scratch.save(_placed(shared.select("key", "doc_id"), label))
+    groups = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("size"))
+    mixed = scratch.save(placed.join(groups.where("x < y").select("key", "size"), "key"))
+    a, b = (mixed.where(F.col("size") <= FEW).alias(side) for side in "ab")
+    few = a.join(b, F.col("a.key") == F.col("b.key")).where(
+        (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
     )
-    placed = scratch.save(placed)
-    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    # A quarter of the sketch is enough here: parities add up, so its words can be folded.
-    folded = F.array(*(reduce(Column.bitwiseXOR, [F.col("sketch")[i + k] for k in range(0, _SKETCH, 4)]) for i in range(4)))
-    rows = scratch.save(placed.join(mixed, "key", "left_semi").join(brief.select("doc_id", "n", folded.alias("sketch")), "doc_id"))
-    a, b = rows.alias("a"), rows.alias("b")
-    pairs = (
-        a.join(b, F.col("a.key") == F.col("b.key"))
-        .where((F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")))
-        .where(_possible("a", "b", 4, threshold))
-        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-        .distinct()
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, component, n = (group[c].to_numpy() for c in ("doc_id", "component", "n"))
+        sketch = group["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+        found = []
+        for i in range(len(ids) - 1):
+            apart = np.bitwise_count(sketch[i] ^ sketch[i + 1 :]).sum(axis=1, dtype=np.int64)
+            both = n[i] + n[i + 1 :]
+            near = ((100 + threshold) * apart <= (100 - threshold) * both) & (component[i] != component[i + 1 :])
+            near &= 100 * np.minimum(n[i], n[i + 1 :]) >= threshold * np.maximum(n[i], n[i + 1 :])
+            other = ids[i + 1 :][near]
+            found.append((np.minimum(ids[i], other), np.maximum(ids[i], other)))
+        return pa.table({"a": np.concatenate([x for x, _ in found]), "b": np.concatenate([y for _, y in found])})
+
+    more = mixed.where((F.col("size") > FEW) & (F.col("size") <= CROWD)).join(brief.select("doc_id", "n", "sketch"), "doc_id")
+    pairs = few.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).unionByName(
+        more.groupBy("key").applyInArrow(compare, "a long, b long")
     )
-    return _possible_pairs(pairs, brief, threshold)
+    return pairs.distinct(), mixed.where(F.col("size") > CROWD).select("doc_id").distinct()
+
+
+def _placed(rows: DataFrame, label: DataFrame) -> DataFrame:
+    """``rows`` with the component of each ``doc_id``."""
+    known = rows.join(label.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return known.withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _crowded_pairs(scratch: Scratch, sets: DataFrame, label: DataFrame, brief: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of ``sets`` in different components that may be similar, by single shingles.
+
+    The shingles of a set are ordered by the exact number of sets that hold them, the rarest
+    first.  Two similar sets have one of their first shingles in common; what comes before it in
+    either set is not in the other, so its places in both add up to few.  A shingle of many sets
+    is therefore joined by ranges of places: texts that share a template, and each add enough of
+    their own, never meet.  Nor do the members of a shingle's largest component meet each other.
+    """
+    n = F.col("n")
+    partner = F.floor(n * 100 / threshold)
+    differ = F.floor((n + partner) * (100 - threshold) / (100 + threshold))
+    held = sets.select("doc_id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    uses = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    own = Window.partitionBy("doc_id")
+    place = F.row_number().over(own.orderBy("uses", "shingle")) + n - F.count(F.lit(1)).over(own)
+    first = held.join(uses, "shingle").withColumn("place", place).where(F.col("place") <= n - F.ceil(n * threshold / 100) + 1)
+    many = F.col("uses") > FEW
+    first = first.withColumn("range", F.when(many, F.floor(F.log2("place"))).otherwise(0)).withColumn("reach", differ + 2 - F.col("place"))
+    first = scratch.save(_placed(first.where("reach > 0"), label))
+    parts = first.groupBy("shingle", "component").count()
+    largest = parts.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    sketched = brief.select("doc_id", F.struct("n", "sketch").alias("brief"))
+    mixed = scratch.save(first.join(largest.where("parts > 1"), "shingle").join(sketched, "doc_id"))
+    ranges = F.when(many, F.sequence(F.lit(0).cast("long"), F.floor(F.log2("reach")))).otherwise(F.array(F.lit(0).cast("long")))
+    named = lambda side: [F.col("doc_id").alias(side), F.col("component").alias(f"of_{side}"), F.col("brief").alias(f"{side}_brief")]
+    asked = mixed.where("component <> largest").select("shingle", F.explode(ranges).alias("range"), *named("x"))
+    found = mixed.select("shingle", "range", *named("y"))
+    pairs = asked.join(found, ["shingle", "range"]).where("of_x <> of_y").where(_possible("x_brief", "y_brief", threshold))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()

@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,8 +90,8 @@ def quality_model(docs: DataFrame, labels: DataFrame, use: Column, per_class: in
     # A text's margin is a ratio of two sums over its indicators.
     first, second, bias = (weights[:-1] * ratio).astype(np.float32), (ratio * ratio).astype(np.float32), weights[-1]
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _Shapes()
         for texts in batches:
             out = []
@@ -102,6 +102,6 @@ def quality_model(docs: DataFrame, labels: DataFrame, use: Column, per_class: in
                     out.append(a * (first[index].sum(dtype=np.float64) / max(length, 1e-9) + bias) + b)
                 if len(known) > _KNOWN_WORDS:
                     known.clear()
-            yield pd.Series(probability(np.array(out, float)))
+            yield pa.array(probability(np.array(out, float)))
 
     return score

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +113,8 @@ def fit_scored(rows: list[Row], sample: Sample, dim: int, strength: float) -> tu
     return fit_hinge(rows, y, dim, balance), *fit_sigmoid(unseen, y, sample.weights)
 
 
-def in_groups(texts: pd.Series, size: int = 256):
-    """A column of texts in small lists, nulls as empty texts."""
+def in_groups(texts: pa.Array, size: int = 256) -> Iterator[list[str]]:
+    """A column of texts in small lists, nulls as empty texts.  Only one list at a time is held
+    as Python strings."""
     for start in range(0, len(texts), size):
-        yield [text or "" for text in texts.iloc[start : start + size]]
+        yield [text or "" for text in texts.slice(start, size).to_pylist()]

@@ -20,7 +20,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -249,11 +249,11 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, use: Column, per_class: i
     every = np.arange(2 * kernel.size + 1)
     weights, a, b = fit_scored([(every, row) for row in mapped], sample, len(every), strength=1.0)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _WordValues(kernel)
         for column in batches:
             margin = [words.features([words_of(t) for t in group]) @ weights[:-1] + weights[-1] for group in in_groups(column)]
-            yield pd.Series(probability(a * np.concatenate([*margin, np.zeros(0)]) + b))
+            yield pa.array(probability(a * np.concatenate([*margin, np.zeros(0)]) + b))
 
     return score

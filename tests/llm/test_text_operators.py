@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
 from paysentry.llm import toxicity
+from paysentry.llm import jaccard_join
 from paysentry.llm.jaccard_join import near_duplicates
 from paysentry.llm.licence_scan import NOTICES, scan_licences
 from paysentry.llm.mixing import exponent, mix_sources
@@ -73,6 +74,25 @@ def test_near_duplicates_equal_brute_force(spark, threshold):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in shingles]
 
 
+@pytest.mark.parametrize(("few", "crowd"), [(8, 1024), (2, 5), (1, 1)])
+def test_near_duplicates_among_shared_passages(spark, monkeypatch, few, crowd):
+    monkeypatch.setattr(jaccard_join, "FEW", few)
+    monkeypatch.setattr(jaccard_join, "CROWD", crowd)
+    rng = random.Random(few)
+    passage = [" ".join(f"{rng.choice('abcdefgh')}{rng.randrange(40)}" for _ in range(rng.choice([8, 30, 60]))) for _ in range(6)]
+    texts = []
+    for _ in range(500):  # most of a text is a passage, with words of its own in and around it
+        words = " ".join(rng.sample(passage, rng.choice([1, 1, 1, 2]))).split()
+        for _ in range(rng.choice([0, 1, 2, 3])):
+            words[(at := rng.randrange(len(words))) : at + rng.choice([0, 1])] = [f"own{rng.randrange(10**6)}"]
+        texts.append(" ".join(words + [f"end{rng.randrange(10**6)}" for _ in range(rng.choice([0, 0, 3, 8, 15]))]))
+    shingles = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for t in texts for w in [t.split()]]
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark, _frame(spark, texts).repartition(2)).collect()}
+    want = _components(shingles, 80)
+    assert [got[i] for i in range(len(texts))] == want
+    assert 50 < len(set(want)) < 450
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = _frame(spark, ODD_TEXTS)
     docs = docs.unionByName(docs).unionByName(docs.limit(5).withColumn("doc_id", F.lit(None).cast("long")))
