@@ -288,14 +288,15 @@ def transaction_feature_table(
     return df.select(*FEATURE_TABLE_COLUMNS)
 
 
-def sort_user_time(df: DataFrame, tie: str = "id_tr") -> DataFrame:
-    """Attempts in user, then time order (missing users and times last, ties by ``tie``).
+def sort_user_time(attempts: DataFrame) -> DataFrame:
+    """Attempts by user, time, attempt and place in the user's history, nulls last.
 
-    Only for ordered output such as an export; the feature jobs never need a global sort.
+    The rows are split into ranges of all four columns, so one user's attempts may fill any
+    number of tasks and files.  Only for ordered output such as an export; the feature jobs never
+    need a global sort.
     """
-    return df.orderBy(
-        F.col("id_user").asc_nulls_last(), F.col("timestamp_tr").asc_nulls_last(), F.col(tie).asc()
-    )
+    keys = ("id_user", "timestamp_tr", "id_tr", "user_trans_sequence")
+    return attempts.orderBy(*(F.col(key).asc_nulls_last() for key in keys))
 
 
 def user_risk_profile(users: DataFrame, attempts: DataFrame, split: str) -> DataFrame:

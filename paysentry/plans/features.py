@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysentry.functions.columns import nan_to_null
 from paysentry.operators import transaction_features as tf
 from paysentry.operators import user_features as uf
 from paysentry.sources import csv, store
@@ -111,10 +112,29 @@ def user_attempt_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, data_dir: str, name: str) -> str:
-    """Write a CSV folder with a header as the newest version of an export; return its path."""
-    path = job_dir(df.sparkSession, data_dir, "csv_export", f"{name}-{store.new_version()}")
-    csv.write_csv(df, path)
-    return path
+    """Write a CSV folder with a header as the current version of an export; return its path."""
+    table = job_dir(df.sparkSession, data_dir, "csv_export", name)
+    return store.commit_version(df.sparkSession, table, lambda path: csv.write_csv(df, path))
+
+
+def current_csv(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Folder of an export's newest complete version, or None if there is none."""
+    return store.current_path(spark, job_dir(spark, data_dir, "csv_export", name))
+
+
+def attempt_features_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every attempt with its risk features as CSV, one folder per split, sorted by user
+    and time over all files; return what the exports hold, with each row's place in ``row_no``."""
+    out = []
+    for split in SPLITS:
+        table = attempt_feature_table(spark, data_dir, split)
+        numbers = [f.name for f in table.schema.fields if f.dataType.typeName() == "double"]
+        table = tf.sort_user_time(table.withColumns({name: nan_to_null(name) for name in numbers}))
+        path = export_csv(table, data_dir, f"{split}_attempt_features")
+        # Only empty fields are missing in this export; text such as 'NA' is data.
+        out.append(csv.read_csv_numbered(spark, path, table.schema, null_tokens=[""]))
+    columns = [name for name in tf.FEATURE_TABLE_COLUMNS if name != "split"]
+    return out[0].unionByName(out[1]).select("split", "row_no", *columns)
 
 
 def feature_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -240,3 +240,15 @@ GROUP BY u.id_user)"""
 
 
 USER_ATTEMPT_RISK_PROFILE_SQL = f"SELECT * FROM {_risk_profile('train')} UNION ALL SELECT * FROM {_risk_profile('test')}"
+
+#: The exported columns; an empty text cannot be told from a missing one in CSV.
+_EXPORTED_TEXT = (
+    "status error_group card_mask_hash card_holder card_country payment_country card_type transaction_type "
+    "email gender reg_country traffic_type email_domain"
+).split()
+ATTEMPT_FEATURES_CSV_EXPORT_SQL = f"""
+    SELECT split, row_number() OVER (
+        PARTITION BY split
+        ORDER BY id_user NULLS LAST, timestamp_tr NULLS LAST, id_tr NULLS LAST, user_trans_sequence NULLS LAST
+    ) AS row_no, * EXCLUDE (split) REPLACE ({", ".join(f"nullif({c}, '') AS {c}" for c in _EXPORTED_TEXT)})
+    FROM ({TRANSACTION_FEATURE_TABLE_SQL})"""

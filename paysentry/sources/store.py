@@ -1,8 +1,8 @@
-"""Versioned Parquet tables that are replaced atomically.
+"""Versioned tables, in Parquet or as CSV exports, that are replaced atomically.
 
 A table folder holds immutable versions and a commit log::
 
-    <table>/data/version=<v>/part-*.parquet
+    <table>/data/version=<v>/part-*
     <table>/commits/version=<v>/part-*.json
 
 A writer first writes a new data version, then a one-row commit record.  Readers use
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,17 @@ def new_version() -> str:
 
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the new current version of the table; return its data path."""
-    spark = df.sparkSession
-    version = new_version()
-    path = f"{table_dir}/data/version={version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    return commit_version(df.sparkSession, table_dir, writer.parquet)
+
+
+def commit_version(spark: SparkSession, table_dir: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill the folder of a new version, then make it the current one."""
+    version = new_version()
+    path = f"{table_dir}/data/version={version}"
+    write(path)
     spark.createDataFrame([(version, -1)], _COMMIT_SCHEMA).coalesce(1).write.mode(
         "errorifexists"
     ).json(f"{table_dir}/commits/version={version}")

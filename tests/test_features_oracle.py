@@ -17,6 +17,7 @@ CASES = [
     (q.txn_time_amount_features, sql.TXN_TIME_AMOUNT_FEATURES_SQL),
     (q.txn_history_features, sql.TXN_HISTORY_FEATURES_SQL),
     (q.transaction_feature_table, sql.TRANSACTION_FEATURE_TABLE_SQL),
+    (q.attempt_features_csv_export, sql.ATTEMPT_FEATURES_CSV_EXPORT_SQL),
 ]
 
 
