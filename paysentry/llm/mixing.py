@@ -3,9 +3,8 @@
 A source with the token share ``p`` gets the weight ``p ** a``, normalised.  The exponent
 ``a`` is found by repeated section: the largest that reaches a target entropy, or the
 smallest that repeats no source beyond a limit.  The weights are realised by whole copies of
-each source and a part of one more.  Every copy is permuted over blocks by a hash, and the
-part is taken from each block up to the source's token budget there, so that each block of
-the result has the target mixture.
+each source and a part of one more.  Every copy is permuted by a hash, and each block takes the
+next documents of each source up to the source's token budget there.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 from paysentry.scratch import Scratch
 
 _GRID = 32
+#: Documents whose running totals one task adds up, about.
+_RANGE = 1 << 16
 
 
 def blank_separated(text: Column) -> Column:
@@ -64,8 +65,10 @@ def mix_sources(
     the mixture, with ``mix_copy`` (from 1), ``mix_block`` and ``mix_order``; sorted by the
     last two, they are the order of training.  Columns of these names are replaced.
 
-    The budget is the smallest at which every document appears at least once.  Missing
-    sources form one source, and an empty text counts as one token.
+    Every block has the target mixture: a source's tokens there differ from its budget by less
+    than one document.  The budget is the smallest at which every document appears at least
+    once.  Missing sources form one source, and an empty text counts as one token.  Rows that
+    are equal in id, source and length always go to the same block.
     """
     scratch = Scratch(spark)
     names = [c for c in docs.columns if c not in ("mix_copy", "mix_block", "mix_order")]
@@ -73,32 +76,37 @@ def mix_sources(
     tokens = blank_separated(F.col("text"))
     draw = F.xxhash64("doc_id", origin, tokens, F.lit(seed))
     sizes = scratch.save(docs.select(origin.alias("origin"), tokens.alias("tokens"), draw.alias("draw")))
-    totals = scratch.save(sizes.groupBy("origin").agg(F.sum("tokens").alias("tokens")))
+    totals = scratch.save(sizes.groupBy("origin").agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("docs")))
     power = exponent(totals, entropy, repeats)
-    whole = totals.agg(F.max("tokens").alias("high"), F.sum("tokens").alias("all")).first()
-    blocks = (whole["all"] or 0) // block_tokens + 1
-
     # Under weights p ** a the largest source is repeated least: once.
-    times = F.pow(F.lit(float(whole["high"] or 1)) / F.col("tokens"), F.lit(1 - power))
-    plan = totals.select("origin", F.floor(times + 1e-9).cast("int").alias("copies"), (times - F.floor(times + 1e-9)).alias("part"))
-    block, order = F.pmod("draw", F.lit(blocks)), F.xxhash64("draw")
-    placed = sizes.select("origin", "tokens", block.alias("block"), order.alias("order"))
-    upto = Window.partitionBy("origin", "block").orderBy("order")
-    filled = placed.withColumn("middle", F.sum("tokens").over(upto) - F.col("tokens") / 2)
-    budget = placed.groupBy("origin", "block").agg(F.sum("tokens").alias("all")).join(plan, "origin")
-    cuts = scratch.save(
-        filled.join(budget, ["origin", "block"])
-        .groupBy("origin", "block", "copies")
-        .agg(F.max(F.when(F.col("middle") <= F.col("part") * F.col("all"), F.col("order"))).alias("cut"))
-    )
-
-    # The cuts have one short row per source and block; the texts need not be shuffled for them.
-    rows = docs.select(F.struct(*names).alias("row"), origin.alias("origin"), draw.alias("draw"))
-    copies = F.col("copies") + F.coalesce(order <= F.col("cut"), F.lit(False)).cast("int")
-    mixed = (
-        rows.withColumn("block", block)
-        .join(cuts, ["origin", "block"])
-        .select("row", "draw", F.explode(F.sequence(F.lit(1), copies)).alias("mix_copy"))
-    )
-    place = F.xxhash64("draw", "mix_copy", F.lit(seed))
-    return mixed.select("row.*", "mix_copy", F.pmod(place, F.lit(blocks)).alias("mix_block"), F.xxhash64(place).alias("mix_order"))
+    high = float(totals.agg(F.max("tokens")).first()[0] or 1)
+    times = F.pow(F.lit(high) / F.col("tokens"), F.lit(1 - power))
+    plan = totals.select("origin", (times * F.col("tokens")).alias("budget"), F.col("tokens").alias("all"), F.ceil(times - 1e-9).alias("copies"), "docs")
+    whole = plan.agg(F.sum("budget").alias("tokens"), F.max("docs").alias("docs")).first()
+    blocks = int((whole["tokens"] or 0) // block_tokens) + 1
+
+    # Each copy of a source is permuted by a hash.  Laid end to end, the copies are cut into one
+    # piece per block, and what exceeds the budget is left out.  Running totals of tokens say
+    # where; they add up within ranges of the hash, and over one row per range.
+    ranges = max(blocks, (whole["docs"] or 0) // _RANGE + 1)
+
+    def permuted(rows: DataFrame) -> DataFrame:
+        every = rows.join(plan, "origin").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+        every = every.withColumn("order", F.xxhash64("draw", "mix_copy"))
+        return every.withColumn("range", F.floor((F.col("order") / 2.0**64 + 0.5) * ranges))
+
+    key = ["origin", "mix_copy", "range"]
+    short = permuted(sizes)
+    before = Window.partitionBy("origin").orderBy("mix_copy", "range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = short.groupBy(*key).agg(F.sum("tokens").alias("held")).select(*key, F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset"))
+    upto = F.sum("tokens").over(Window.partitionBy(*key).orderBy("order"))
+    middle = F.col("offset") + upto - F.col("tokens") / 2
+    block = F.when(middle <= F.col("budget"), F.least(F.floor(middle / F.col("budget") * blocks), F.lit(blocks - 1))).otherwise(-1)
+    starts = short.join(offsets, key).withColumn("block", block).groupBy(*key, "block").agg(F.min("order").alias("start"))
+    cuts = scratch.save(starts.groupBy(*key).agg(F.collect_list(F.struct("start", "block")).alias("cuts")))
+
+    # The cuts have one short row per range; the texts need not be shuffled for them.
+    rows = permuted(docs.select(F.struct(*names).alias("row"), origin.alias("origin"), draw.alias("draw")))
+    last = F.array_max(F.filter("cuts", lambda cut: cut["start"] <= F.col("order")))["block"]
+    mixed = rows.join(cuts, key).withColumn("mix_block", last).where("mix_block >= 0")
+    return mixed.select("row.*", "mix_copy", "mix_block", F.xxhash64("order").alias("mix_order"))

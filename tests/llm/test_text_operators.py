@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
 from paysentry.llm import toxicity
-from paysentry.llm import jaccard_join
+from paysentry.llm import jaccard_join, mixing
 from paysentry.llm.jaccard_join import near_duplicates
 from paysentry.llm.licence_scan import NOTICES, scan_licences
 from paysentry.llm.mixing import exponent, mix_sources
@@ -157,6 +157,24 @@ def test_mixture_keeps_every_row_and_meets_its_weights(spark):
     assert mix_sources(spark, docs.limit(0), repeats=2.0).count() == 0
 
 
+def test_every_block_has_each_sources_budget(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_RANGE", 100)
+    rng = random.Random(9)
+    longest = {"big": 900, "small": 2000, "tiny": 40}
+    rows = [(i, "w " * rng.randrange(longest[s]), s, 1, "x") for i, s in enumerate(["big"] * 2500 + ["small"] * 300 + ["tiny"] * 500)]
+    docs = spark.createDataFrame(rows, DOCS)
+    mixed = mix_sources(spark, docs, repeats=3.0, block_tokens=60_000)
+    held: dict[str, dict[int, int]] = {}
+    for r in mixed.select("source", "mix_block", (F.length("text") / 2 + 1).cast("long").alias("n")).collect():
+        held.setdefault(r.source, {}).setdefault(r.mix_block, 0)
+        held[r.source][r.mix_block] += r.n
+    blocks = len(held["big"])
+    assert blocks > 10
+    for source, of in held.items():
+        budget = sum(of.values()) / blocks
+        assert max(abs(of.get(k, 0) - budget) for k in range(blocks)) <= longest[source] + 1
+
+
 def test_exponent_meets_a_target_entropy(spark):
     tokens = np.array([900.0, 90.0, 10.0])
     power = exponent(spark.createDataFrame([(int(t),) for t in tokens], "tokens long"), entropy=0.8)
