@@ -120,13 +120,14 @@ def threshold_sweep(scored: DataFrame, label: str = "is_fraud", score: str = "sc
 
     Each score is counted once, in the bucket of how many grid points it reaches (at
     most 41 buckets); every bucket row is then spread over the 40 grid indices and
-    summed, so the input is aggregated once and nothing is joined.
+    summed, so the input is aggregated once.  An empty input gives 40 rows of zeros.
     """
     grid = threshold_grid()
     reached = scored.groupBy(_passed_thresholds(F.col(score)).alias("k")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    spread = reached.select("k", "pos", "neg", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))).alias("i"))
+    nothing = scored.sparkSession.range(1).select(F.lit(0).alias("k"), F.lit(0).alias("pos"), F.lit(0).alias("neg"))
+    spread = reached.unionByName(nothing).select("k", "pos", "neg", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))).alias("i"))
     hit = F.col("i") < F.col("k")
     per_i = spread.groupBy("i").agg(
         F.coalesce(F.sum(F.when(hit, F.col("pos"))), F.lit(0)).cast("bigint").alias("tp"),
@@ -190,6 +191,28 @@ def apply_threshold(scored: DataFrame, threshold: float, score: str = "score") -
     return scored.select("id_user", score, flag(F.col(score) >= F.lit(threshold)).alias("is_fraud"))
 
 
+def latest_share(users: DataFrame, share: int = 5, time: str = "timestamp_reg", key: str = "id_user") -> tuple | None:
+    """``(time, key)`` of the first row among the latest ``1 / share`` of ``users``, ordered by
+    both; None if these are none.  Rows without a time do not count.
+
+    The row is found by counts per day, then per second of one day, and only the users of one
+    second are sorted.
+    """
+    rest = users.where(F.col(time).isNotNull()).select(time, key)
+    total = rest.count()
+    if total < share:
+        return None
+    place = total - total // share
+    for unit in ("day", "second"):
+        part = F.date_trunc(unit, time)
+        for row in rest.groupBy(part.alias("part")).count().orderBy("part").collect():
+            if place < row["count"]:
+                break
+            place -= row["count"]
+        rest = rest.where(part == F.lit(row["part"]))
+    return tuple(rest.orderBy(time, key).offset(place).limit(1).first())
+
+
 def class_weights(users: DataFrame, label: str = "is_fraud") -> DataFrame:
     """Per class: rows, balanced weight n / (2 n_c), and negatives / positives."""
     counts = users.groupBy(label).agg(F.count(F.lit(1)).alias("n"))

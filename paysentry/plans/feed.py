@@ -72,11 +72,14 @@ def transactions_upsert_from_feed(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def user_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the train user feature table for the users the feed touched."""
+    """Refresh the train user feature table for the users the feed touched.
+
+    The refresh starts from the published table of the attempts alone, never from an earlier
+    refresh, so rows that have left the feed since leave no trace.
+    """
     from paysentry.plans.features import feature_table, published_features_dir
 
-    table = published_features_dir(spark, data_dir, "train")
-    previous = store.read_current(spark, table)
+    previous = store.read_current(spark, published_features_dir(spark, data_dir, "train"))
     if previous is None:
         previous = feature_table(spark, data_dir, "train")
     base = read_transactions(spark, data_dir)
@@ -84,7 +87,7 @@ def user_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = ops.upsert(base, latest)
     touched = ops.touched_users(base, latest)
     fresh = ops.refresh_user_features(previous, read_users(spark, data_dir), merged, touched)
-    path = store.publish(fresh, table)
+    path = store.publish(fresh, job_dir(spark, data_dir, "user_features_refreshed"))
     return spark.read.parquet(path)
 
 

@@ -8,14 +8,17 @@ and settings is reused by every job below; ``fraud_model_training`` with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysentry.models import encoding as enc
 from paysentry.models import training as tr
 from paysentry.models.boosting import BoostingParams
 from paysentry.operators import evaluation, score_reports
+from paysentry.operators.user_features import user_feature_table
 from paysentry.plans.features import export_csv, feature_table, user_features_from_csv
+from paysentry.scratch import Scratch
 from paysentry.sources import csv, store
-from paysentry.sources.tables import input_fingerprint, read_users
+from paysentry.sources.tables import input_fingerprint, read_transactions, read_users
 from paysentry.workspace import application_id, dataset_tag, job_dir
 
 DEFAULT_PARAMS = BoostingParams()
@@ -64,6 +67,44 @@ def trained_models(
     return fm
 
 
+def time_holdout_evaluation(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
+    """Train on earlier registrations, and measure on the latest fifth of them: one row with the
+    cutoff, the sizes, the ROC-AUC and the decisions' quality at the training users' threshold.
+
+    Training users are seen as they were at the cutoff, the first held-out registration: no later
+    attempt enters their features.  Encoding, folds, class weight and threshold come from them
+    alone, so this is what a model trained at the cutoff would have reached afterwards.
+    """
+    users = read_users(spark, data_dir).where("timestamp_reg is not null")
+    attempts = read_transactions(spark, data_dir)
+    first = evaluation.latest_share(users)
+    cutoff = F.lit(first[0] if first else None).cast("timestamp_ntz")
+    held = (F.struct("timestamp_reg", "id_user") >= F.struct(cutoff, F.lit(first[1] if first else None).cast("long"))) if first else F.lit(False)
+    before = attempts.where(F.col("timestamp_tr") < cutoff)
+    scratch = Scratch(spark)
+    train = scratch.save(user_feature_table(users.where(~held), before, "train"))
+    holdout = scratch.save(user_feature_table(users.where(held), attempts, "train"))
+    if first and not train.isEmpty():
+        root = job_dir(spark, data_dir, "holdout_models")
+        settings = _settings(spark, data_dir)
+        models = tr.latest_models(spark, root, {"params": params.as_dict(), **settings})
+        models = models or tr.load_run(spark, tr.train_fraud_models(spark, train, holdout, root, params, settings))
+        scores, threshold = tr.ensemble_scores(models, holdout), models.threshold
+    else:
+        scores, threshold = holdout.select("id_user", F.lit(0.0).alias("score")), evaluation.FALLBACK_THRESHOLD
+    scored = scratch.save(scores.join(holdout.select("id_user", "is_fraud"), "id_user"))
+    ranked = evaluation.roc_auc(scored).first()
+    return evaluation.classification_metrics(scored, threshold).select(
+        cutoff.alias("cutoff"),
+        F.lit(train.count()).cast("long").alias("n_train"),
+        F.lit(holdout.count()).cast("long").alias("n_holdout"),
+        F.lit(ranked["n_pos"]).cast("long").alias("pos_holdout"),
+        F.lit(ranked["auc"]).cast("double").alias("auc"),
+        "threshold",
+        *("tp", "fp", "fn", "tn", "precision", "recall", "f1"),
+    )
+
+
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category indices of both splits, with the encoding fitted on train users."""
     train = feature_table(spark, data_dir, "train")
