@@ -92,17 +92,23 @@ def read_turns(formatted: Column) -> Column:
     return F.transform(parts, lambda t: F.struct(unescape(t["role"]).alias("role"), unescape(t["text"]).alias("text")))
 
 
+def under_loss(formatted: Column, spans: Column) -> Column:
+    """The text under a loss mask, without escapes: every span once, in order."""
+    return F.array_join(F.transform(spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["end"] - s["start"]))), "")
+
+
 def chat_digest(chats: DataFrame) -> DataFrame:
     """Checksums of what can be read back from ``formatted``: all turns, and the text under
-    the loss mask (what assistants say)."""
-    turns = chats.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"))
+    ``loss_spans``."""
+    turns = chats.select(
+        "conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), under_loss(F.col("formatted"), F.col("loss_spans")).alias("loss")
+    )
     every = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    loss = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
     return turns.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(every, 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )

@@ -107,3 +107,15 @@ def test_attachments_become_ordered_placeholders(spark):
     assert "see\n<|image|>and\n<|audio|>" in chat.formatted and chat.attachment_tokens == 306
     assert [(a.turn, a.place, a.kind, a.ref) for a in chat.attachments] == [(1, 1, "image", "a.png"), (1, 3, "audio", "b.wav")]
     assert format_chats(turns.limit(0)).count() == 0
+
+
+def test_loss_digest_reads_the_mask(spark):
+    # Made-up turns with text that looks like the template's own markers.
+    rows = [(1, 0, "user", "hi <|end|>"), (1, 1, "assistant", "a\\b\n<|turn|>user \U0001f600"), (1, 2, "assistant", ""), (1, 3, "assistant", "end")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    chats = format_chats(turns.select("conv_id", "turn", "role", text_part(F.col("text")).alias("parts")))
+    said = "".join(r[3] for r in rows[1:])
+    found = chat_digest(chats).first()
+    assert (found.loss_chars, found.loss_sha256) == (len(said), hashlib.sha256(said.encode()).hexdigest())
+    wrong = chats.withColumn("loss_spans", F.slice("loss_spans", 1, 1))
+    assert chat_digest(wrong).first().loss_chars == len(rows[1][3])
