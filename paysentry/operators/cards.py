@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paysentry.operators.activity_days import COUNTED, distinct_sketch
 from paysentry.operators.components import connected_components
 from paysentry.operators.skew import salted_lookup
 from paysentry.scratch import Scratch
@@ -62,29 +63,28 @@ def card_fraud_exposure(users: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def approx_users_per_card(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct users per card estimated with HyperLogLog++ (fixed memory per card)."""
+def approx_users_per_card(transactions: DataFrame) -> DataFrame:
+    """Estimated distinct users per card.  A card with few users takes a few bytes, the busiest
+    one at most 16 KB."""
     return (
         transactions.where(F.col("card_mask_hash").isNotNull())
         .groupBy("card_mask_hash")
         .agg(
-            F.approx_count_distinct("id_user", rsd).alias("users_approx"),
+            F.hll_sketch_estimate(distinct_sketch(F.col("id_user").cast("string"))).alias("users_approx"),
             F.count(F.lit(1)).alias("attempts"),
         )
     )
 
 
-def approx_user_distinct_counts(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per user: exact attempts, and HyperLogLog++ estimates of distinct cards,
-    payment countries and error groups."""
+def approx_user_distinct_counts(transactions: DataFrame) -> DataFrame:
+    """Per user: exact attempts, and estimated distinct cards, payment countries and error
+    groups, in memory that grows with a user's values up to a fixed bound."""
     return (
         transactions.where(F.col("id_user").isNotNull())
         .groupBy("id_user")
         .agg(
             F.count(F.lit(1)).alias("trans_count"),
-            F.approx_count_distinct("card_mask_hash", rsd).alias("unique_cards"),
-            F.approx_count_distinct("payment_country", rsd).alias("unique_pay_countries"),
-            F.approx_count_distinct("error_group", rsd).alias("unique_error_groups"),
+            *[F.hll_sketch_estimate(distinct_sketch(column)).alias(name) for name, column in COUNTED.items()],
         )
     )
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.operators import cards, evaluation, profiling, velocity
+from paysentry.operators import activity_days, cards, evaluation, profiling, velocity
 from paysentry.plans.features import feature_table, train_feature_table
 from paysentry.sources import store
-from paysentry.sources.tables import SPLITS, read_transactions, read_users
+from paysentry.sources.tables import SPLITS, input_fingerprint, read_transactions, read_users
 from paysentry.workspace import job_dir
 
 # ---------------------------------------------------------------- cards
@@ -56,6 +56,20 @@ def approx_user_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return cards.approx_user_distinct_counts(read_transactions(spark, data_dir))
 
 
+def kept_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved daily summaries of the train attempts, made first where these files have none."""
+    table = job_dir(spark, data_dir, "activity_days", f"input-{input_fingerprint(spark, data_dir, ['train_transactions'])}")
+    if store.current_path(spark, table) is None:
+        store.publish(activity_days.daily_activity(read_transactions(spark, data_dir)), table)
+    return store.read_current(spark, table)
+
+
+def user_distinct_counts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's attempts and distinct cards, countries and error groups per month and quarter,
+    from the daily summaries alone."""
+    return activity_days.calendar_counts(kept_activity_days(spark, data_dir))
+
+
 def card_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.card_user_components(spark, read_transactions(spark, data_dir))
 
