@@ -21,7 +21,7 @@ needed either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.columns import (
@@ -87,12 +87,13 @@ FEATURE_TABLE_COLUMNS = (
 def _epoch():
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
-_CHUNK_KEYS = ["id_user", "_c_untimed", "_c_bucket"]
+CHUNK_KEYS = ["id_user", "_c_untimed", "_c_bucket"]
 # Attempts without a time are chunked by ranges of this many attempt ids.
 _UNTIMED_ID_RANGE = 1 << 20
 
 
-def _chunked(transactions: DataFrame, bucket_seconds: int) -> DataFrame:
+def with_chunks(transactions: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Attempts with the keys of their chunk and the values that the history counts."""
     ts = F.col("timestamp_tr")
     bucket_micros = float(bucket_seconds) * 1e6
     return transactions.withColumns(
@@ -103,33 +104,17 @@ def _chunked(transactions: DataFrame, bucket_seconds: int) -> DataFrame:
             "_c_untimed": ts.isNull(),
             "_c_bucket": F.when(
                 ts.isNotNull(), F.floor(micros_between(_epoch(), ts) / F.lit(bucket_micros))
-            ).otherwise(F.floor(F.col("id_tr") / F.lit(float(_UNTIMED_ID_RANGE)))),
+            ).otherwise(F.coalesce(F.floor(F.col("id_tr") / F.lit(float(_UNTIMED_ID_RANGE))), F.lit(-1))),
         }
     )
 
 
-def attempt_history(
-    transactions: DataFrame,
-    users: DataFrame | None = None,
-    bucket_seconds: int = 60,
-) -> DataFrame:
-    """Attempts with the four history features and the user's mean amount.
-
-    Ordering within a user: time ascending with missing times last, then ``id_tr``.
-    Rows without a user get -1 for the gap and null for the other history values.
-    When ``users`` is given, its attribute columns are attached (null for unknown users).
-
-    Output: the input columns, the four ``HISTORY_COLUMNS``, ``user_mean_amount`` and,
-    with ``users``, the ``USER_ATTRIBUTE_COLUMNS``.
-    """
-    src_cols = transactions.columns
-    data = _chunked(transactions, bucket_seconds)
-    keyed = data.where(F.col("id_user").isNotNull())
-
+def history_in_chunks(keyed: DataFrame) -> DataFrame:
+    """Chunked attempts with their running values since the start of their chunk."""
     order = [F.col("timestamp_tr").asc_nulls_last(), F.col("id_tr").asc()]
-    in_chunk = Window.partitionBy(*_CHUNK_KEYS).orderBy(*order)
+    in_chunk = Window.partitionBy(*CHUNK_KEYS).orderBy(*order)
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = keyed.select(
+    return keyed.select(
         "*",
         F.row_number().over(in_chunk).alias("_l_seq"),
         (F.sum("_fail").over(running) - F.col("_fail")).alias("_l_fails"),
@@ -137,7 +122,10 @@ def attempt_history(
         F.lag("timestamp_tr").over(in_chunk).alias("_l_prev"),
     )
 
-    chunks = keyed.groupBy(*_CHUNK_KEYS).agg(
+
+def chunk_totals(keyed: DataFrame) -> DataFrame:
+    """What each chunk adds to the history of the chunks after it."""
+    return keyed.groupBy(*CHUNK_KEYS).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_fail").alias("_f"),
         F.sum("_cvv").alias("_c"),
@@ -145,11 +133,15 @@ def attempt_history(
         F.sum("_amt").alias("_sa"),
         F.count("_amt").alias("_ca"),
     )
+
+
+def history_before_chunks(totals: DataFrame) -> DataFrame:
+    """Per chunk, the user's history up to its start, and the user's mean amount."""
     by_chunk = Window.partitionBy("id_user").orderBy("_c_untimed", "_c_bucket")
     before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     whole_user = Window.partitionBy("id_user")
-    prefix = chunks.select(
-        *_CHUNK_KEYS,
+    return totals.select(
+        *CHUNK_KEYS,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o_seq"),
         F.coalesce(F.sum("_f").over(before), F.lit(0)).alias("_o_fails"),
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_o_cvv"),
@@ -158,16 +150,13 @@ def attempt_history(
             "user_mean_amount"
         ),
     )
-    user_cols: list[str] = []
-    if users is not None:
-        user_cols = USER_ATTRIBUTE_COLUMNS
-        prefix = prefix.join(users.select("id_user", *user_cols), "id_user", "left")
 
-    joined = local.join(prefix, _CHUNK_KEYS, "left")
+
+def history_columns() -> list[Column]:
+    """The four ``HISTORY_COLUMNS`` of attempts that carry both parts of their history."""
     prev = F.when(F.col("_l_seq") == 1, F.col("_o_prev")).otherwise(F.col("_l_prev"))
     cvv_before = F.col("_o_cvv") + F.col("_l_cvv")
-    with_user = joined.select(
-        *src_cols,
+    return [
         F.coalesce(seconds_between(prev, F.col("timestamp_tr")), F.lit(-1.0)).alias(
             "seconds_since_last_trans"
         ),
@@ -176,15 +165,47 @@ def attempt_history(
         ((F.lit(1) - F.col("_cvv")) * flag(cvv_before > F.lit(0))).cast("int").alias(
             "has_cvv_error_history"
         ),
-        "user_mean_amount",
-        *user_cols,
-    )
-    no_user = data.where(F.col("id_user").isNull()).select(
-        *src_cols,
+    ]
+
+
+def no_history_columns() -> list[Column]:
+    """The ``HISTORY_COLUMNS`` of attempts without a user."""
+    return [
         F.lit(-1.0).alias("seconds_since_last_trans"),
         F.lit(None).cast("int").alias("user_trans_sequence"),
         F.lit(None).cast("bigint").alias("cumulative_fails_before"),
         F.lit(None).cast("int").alias("has_cvv_error_history"),
+    ]
+
+
+def attempt_history(
+    transactions: DataFrame,
+    users: DataFrame | None = None,
+    bucket_seconds: int = 60,
+) -> DataFrame:
+    """Attempts with the four history features and the user's mean amount.
+
+    Ordering within a user: time ascending with missing times last, then ``id_tr``.
+    Rows without a user get -1 for the gap and null for the other history values.
+    When ``users`` is given, its attribute columns are attached (null for unknown users).
+
+    Output: the input columns, the four ``HISTORY_COLUMNS``, ``user_mean_amount`` and,
+    with ``users``, the ``USER_ATTRIBUTE_COLUMNS``.
+    """
+    src_cols = transactions.columns
+    data = with_chunks(transactions, bucket_seconds)
+    keyed = data.where(F.col("id_user").isNotNull())
+    before = history_before_chunks(chunk_totals(keyed))
+    user_cols: list[str] = []
+    if users is not None:
+        user_cols = USER_ATTRIBUTE_COLUMNS
+        before = before.join(users.select("id_user", *user_cols), "id_user", "left")
+    with_user = history_in_chunks(keyed).join(before, CHUNK_KEYS, "left").select(
+        *src_cols, *history_columns(), "user_mean_amount", *user_cols
+    )
+    no_user = data.where(F.col("id_user").isNull()).select(
+        *src_cols,
+        *no_history_columns(),
         F.lit(None).cast("double").alias("user_mean_amount"),
         *[F.lit(None).cast(users.schema[c].dataType).alias(c) for c in user_cols],
     )
