@@ -23,6 +23,9 @@ from paysentry.llm.whitening import whiten
 from paysentry.scratch import Scratch
 from paysentry.sources.tables import table_path
 
+#: Context lengths of common models, from 512 to 131,072 tokens.
+USUAL_CONTEXTS = [1 << power for power in range(9, 18)]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -83,7 +86,7 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def context_length_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each context length keeps of the corpus, in byte-pair tokens."""
     count = token_counter(_tokenizer("byte_bpe_50k.tiktoken"))
-    return context_totals(_table(spark, data_dir, "documents").select(count(F.col("text")).alias("length")))
+    return context_totals(_table(spark, data_dir, "documents").select(count(F.col("text")).alias("length")), USUAL_CONTEXTS)
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:

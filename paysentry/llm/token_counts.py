@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pandas as pd
@@ -11,6 +11,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysentry.scratch import Scratch
+
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLOCK = 1024
@@ -31,18 +33,23 @@ def token_counter(rank_path: str) -> Callable[[Column], Column]:
     return count
 
 
-def context_totals(lengths: DataFrame) -> DataFrame:
+def context_totals(lengths: DataFrame, limits: Sequence[int] = ()) -> DataFrame:
     """What every context limit keeps, for ``lengths`` with one ``length`` per document.
 
-    One row for each length that occurs, taken as a limit: ``docs`` of just this length,
+    One row for each length that occurs, taken as a limit, and for each of ``limits``: ``docs`` of just this length,
     ``docs_within`` the limit and ``docs_cut`` by it, their share ``quantile`` within it,
     ``tokens_kept`` when longer documents are truncated, ``tokens_lost``, and
-    ``tokens_total``.  An empty table gives no rows.
+    ``tokens_total``.  An empty table gives rows for ``limits`` only, with a null ``quantile``.
+    Null lengths are left out.
 
-    The documents are counted by length first.  Sums over all longer ones then run within
+    The documents are counted by length first, and the counts are saved, so that no text is
+    encoded twice.  Sums over all longer ones then run within
     blocks of neighbouring lengths, and over one row per block.
     """
-    counts = lengths.groupBy(F.col("length").cast("long").alias("length")).agg(F.count(F.lit(1)).alias("docs"))
+    spark = lengths.sparkSession
+    counts = lengths.where("length is not null").groupBy(F.col("length").cast("long").alias("length")).agg(F.count(F.lit(1)).alias("docs"))
+    asked = spark.createDataFrame([(limit, 0) for limit in limits], "length long, docs long")
+    counts = Scratch(spark).save(counts.unionByName(asked).groupBy("length").agg(F.sum("docs").alias("docs")))
     counts = counts.withColumn("block", F.floor(F.col("length") / _BLOCK)).withColumn("tokens", F.col("length") * F.col("docs"))
     blocks = counts.groupBy("block").agg(F.sum("docs").alias("d"), F.sum("tokens").alias("t"))
     after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
@@ -67,7 +74,7 @@ def context_totals(lengths: DataFrame) -> DataFrame:
         "docs",
         (F.col("d_all") - F.col("docs_cut")).alias("docs_within"),
         "docs_cut",
-        ((F.col("d_all") - F.col("docs_cut")) / F.col("d_all")).alias("quantile"),
+        F.try_divide(F.col("d_all") - F.col("docs_cut"), F.col("d_all")).alias("quantile"),
         (F.col("t_all") - lost).alias("tokens_kept"),
         lost.alias("tokens_lost"),
         F.col("t_all").alias("tokens_total"),

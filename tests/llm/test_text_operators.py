@@ -137,6 +137,13 @@ def test_context_totals_by_hand(spark):
     assert context_totals(spark.createDataFrame([], "length long")).count() == 0
 
 
+def test_context_totals_of_lengths_that_no_document_has(spark):
+    lengths = spark.createDataFrame([(3,), (3,), (9000,), (None,)], "length long")
+    rows = {r.context_length: (r.docs, r.docs_within, r.docs_cut, r.tokens_kept) for r in context_totals(lengths, [3, 4096, 10_000]).collect()}
+    assert rows == {3: (2, 2, 1, 9), 4096: (0, 2, 1, 4102), 9000: (1, 3, 0, 9006), 10_000: (0, 3, 0, 9006)}
+    assert [r.quantile for r in context_totals(lengths.limit(0), [512]).collect()] == [None]
+
+
 def test_token_counts_of_odd_texts(spark):
     count = token_counter(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     got = _frame(spark, ODD_TEXTS[:9]).select("doc_id", count("text").alias("n")).orderBy("doc_id").collect()
@@ -281,3 +288,21 @@ file, You can obtain one at https://mozilla.org/MPL/2.0/."""
     assert sorted((-1 - r.doc_id, r.paragraph, r.family) for r in found) == [
         (0, 0, "gpl"), (1, 0, "mpl"), (2, 3, "gpl"), (2, 8, "mpl"), (3, 2, "mpl"), (4, 2, "mit")
     ]
+
+
+def test_related_and_denied_licences_get_no_wrong_name(spark, sf001):
+    lines = {
+        "Licensed under the GNU Lesser General Public License, version 2.1.": "lgpl",
+        "This work is licensed under the GNU Affero General Public License, version 3 or later.": "agpl",
+        "Licensed under CC BY-ND 3.0.": "cc-by-nd",
+        "This text is licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+        "Licensed under the Eclipse Public License, version 1.0.": "epl",
+        "Released under GPLv3.": "gpl",
+        "Alle Rechte vorbehalten.": "proprietary",
+        "Licensed under the Zorblax License, Version 2.0.": None,  # made up for this test
+        "This work is not licensed under the Apache License, Version 2.0.": None,
+    }
+    corpus = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
+    rows = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(lines)], "doc_id long, text string")
+    found = {-1 - r.doc_id: r.family for r in scan_licences(spark, corpus.unionByName(rows)).where("doc_id < 0").collect()}
+    assert found == {i: family for i, family in enumerate(lines.values()) if family}
