@@ -5,7 +5,8 @@ hyperplanes.  Vectors that share a code in some table are compared exactly.  The
 follows from the number of vectors, and the number of tables from the code length and the
 recall wanted at the threshold itself; closer pairs are found more surely.
 
-Large groups of equal codes are compared in tiles.  A pair counts in the first table that
+Equal vectors are searched as one that counts for all of them, so a group of copies costs no
+more than a single vector.  Large groups of equal codes are compared in tiles.  A pair counts in the first table that
 brings it together, so the links of a vector add up without listing pairs; a tile returns
 one count and one link per vector.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from paysentry.llm.vectors import batches_of, matrix, tile_of, usable_vectors
 from paysentry.operators.components import connected_components
+from paysentry.operators.skew import salted_lookup
 from paysentry.scratch import Scratch
 
 #: Vectors that share a code, on average, and the most of them in one side of a tile.
@@ -49,7 +51,9 @@ def near_duplicate_vectors(
     scratch = Scratch(spark)
     vectors = usable_vectors(embeddings).where(F.exists("embedding", lambda x: x != 0))
     vectors = scratch.save(vectors)
-    bits, tables = code_plan(vectors.count(), threshold, recall)
+    unique = vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+    unique = scratch.save(unique.select("vec_id", "embedding", "copies"))
+    bits, tables = code_plan(unique.count(), threshold, recall)
 
     def codes(batch: pa.RecordBatch) -> pa.RecordBatch:
         x = matrix(batch.column(1))
@@ -60,12 +64,12 @@ def near_duplicate_vectors(
         code = signs @ (1 << np.arange(bits, dtype=np.int64)) + (sizes[:, None].astype(np.int64) << 32)
         ends = pa.array(np.arange(len(x) + 1) * tables, pa.int32())
         lists = pa.ListArray.from_arrays(ends, pa.array(code.ravel()))
-        return pa.RecordBatch.from_arrays([*batch.columns, lists], ["vec_id", "embedding", "codes"])
+        return pa.RecordBatch.from_arrays([*batch.columns, lists], ["vec_id", "embedding", "copies", "codes"])
 
-    coded = scratch.save(vectors.mapInArrow(batches_of(codes), "vec_id long, embedding array<double>, codes array<long>"))
+    coded = scratch.save(unique.mapInArrow(batches_of(codes), "vec_id long, embedding array<double>, copies long, codes array<long>"))
     groups = coded.select(F.posexplode("codes").alias("table", "code")).groupBy("table", "code").count()
     large = scratch.save(groups.where(F.col("count") > TILE).select("table", "code", F.ceil(F.col("count") / TILE).alias("blocks")))
-    placed = coded.select("vec_id", "embedding", "codes", F.posexplode("codes").alias("table", "code")).join(large, ["table", "code"], "left")
+    placed = coded.select("vec_id", "embedding", "copies", "codes", F.posexplode("codes").alias("table", "code")).join(large, ["table", "code"], "left")
     placed = placed.withColumn("blocks", F.coalesce("blocks", F.lit(1)).cast("long"))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
     placed = placed.withColumn("tile", F.explode(tile_of(F.col("blocks"), F.col("block"))))
@@ -90,7 +94,7 @@ def near_duplicate_vectors(
             others.append(b.astype(np.int32))
         a, b = np.concatenate(ones), np.concatenate(others)
         a, b = a[a != b], b[a != b]
-        links, root = np.bincount(a, minlength=len(x)), np.arange(len(x))
+        links = np.bincount(a, tile["copies"].to_numpy()[b], len(x)).astype(np.int64)
         by_id = np.argsort(np.argsort(ids))  # the smallest id names a group
         root = by_id.copy()
         while True:
@@ -104,10 +108,16 @@ def near_duplicate_vectors(
 
     found = scratch.save(placed.groupBy("table", "code", "tile").applyInArrow(compare, "vec_id long, links long, root long"))
     components = connected_components(spark, found.select("vec_id", "root"))
-    links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+    links = found.groupBy("vec_id").agg(F.sum("links").alias("others"))
     named = links.join(components.withColumnRenamed("node", "vec_id"), "vec_id")
+    linked = unique.join(named, "vec_id", "left").select(
+        "embedding",
+        (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component"),
+    )
+    of_vectors = salted_lookup(vectors, scratch.save(linked.where("n_links > 0")), "embedding").drop("embedding")
     ids = embeddings.select(F.col("vec_id").cast("long").alias("vec_id")).where("vec_id is not null").distinct()
     component = F.coalesce("component", "vec_id")
-    return ids.join(named, "vec_id", "left").select(
+    return ids.join(of_vectors, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")
     )

@@ -73,6 +73,14 @@ def test_near_duplicate_vectors_against_brute_force(spark, monkeypatch):
     assert all(got[i].kept == (got[i].component_id == i) for i in got)
 
 
+def test_equal_vectors_count_in_each_others_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE", 20)
+    a, near_a, b, c = [3.0, 4.0, 0.0], [3.0, 4.1, 0.0], [0.0, 0.0, 1.0], [-3.0, -4.0, 0.5]
+    rows = list(enumerate([near_a, *[a] * 5000, near_a, b, b, c], 10))
+    got = near_duplicate_vectors(spark, _embeddings(spark, rows)).groupBy("n_links", "component_id").count().collect()
+    assert sorted(map(tuple, got)) == [(0, 5014, 1), (1, 5012, 2), (5001, 10, 5002)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [*enumerate(ODD_VECTORS), (20, [1.0, 0.0]), (21, [2.0, 0.0]), (21, [2.0, 0.0]), (22, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(spark, _embeddings(spark, rows)).collect()}
