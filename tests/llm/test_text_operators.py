@@ -306,3 +306,13 @@ def test_related_and_denied_licences_get_no_wrong_name(spark, sf001):
     rows = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(lines)], "doc_id long, text string")
     found = {-1 - r.doc_id: r.family for r in scan_licences(spark, corpus.unionByName(rows)).where("doc_id < 0").collect()}
     assert found == {i: family for i, family in enumerate(lines.values()) if family}
+
+
+def test_narrow_and_neighbouring_licence_notices_are_all_found(spark, sf001):
+    narrow = "\n".join("This work is licensed under the GNU Lesser General Public License, version 3.".split())
+    prose = "The river was high in spring.\nNobody crossed it before May."
+    texts = [f"{prose}\n{narrow}\n{prose}", "Code: Released under the MIT License. Texts: Licensed under the Apache License, Version 2.0.", prose]
+    corpus = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
+    rows = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = scan_licences(spark, corpus.unionByName(rows)).where("doc_id < 0").collect()
+    assert sorted((-1 - r.doc_id, r.paragraph, r.family) for r in found) == [(0, 2, "lgpl"), (1, 0, "apache"), (1, 0, "mit")]
