@@ -2,9 +2,11 @@
 
 A sliding count is a running sum of changes: an attempt adds 1 at its own time and takes it
 back one window length later.  A distinct count works the same way, with a member (the user
-of a card, the card of a user) taken back when it is seen again, if that is sooner.  Changes
-are summed per moment before any ordering, and running sums are taken within one day and
-added to the totals of the days before, so that no card or user is ordered in one task.
+of a card, the card of a user) taken back when it is seen again, if that is sooner.
+
+Windows are a day long at most, so the attempts of a day and of the day before are all that a
+day's counts need.  Each attempt is sent once to its own day and once to the next; everything
+else happens where it arrives.  No card or user is ordered in one task, only a day of it.
 """
 
 from __future__ import annotations
@@ -12,43 +14,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysentry.functions.columns import is_failed_attempt
+from paysentry.functions.columns import is_failed_attempt, micros_between
 
 _TIME = "timestamp_tr"
 
 
-def _seen_again(rows: DataFrame, key: str, member: str) -> DataFrame:
-    """Each moment at which a key has a member, with the member's next moment if that is on
-    the same or the next day."""
-    day = F.col(_TIME).cast("date")
-    seen = rows.where(F.col(member).isNotNull()).select(key, member, _TIME, day.alias("day"), F.lit(True).alias("own")).distinct()
-    # The first moment of a day also ends the day before it.
-    first = seen.groupBy(key, member, "day").agg(F.min(_TIME).alias(_TIME))
-    ends = first.select(key, member, _TIME, F.date_sub("day", 1).alias("day"), F.lit(False).alias("own"))
-    order = Window.partitionBy(key, member, "day").orderBy(_TIME)
-    return seen.unionByName(ends).withColumn("again", F.lead(_TIME).over(order)).where("own").select(key, _TIME, "again")
-
-
-def _changes(counted: DataFrame, key: str, names: list[str], windows: dict[str, int], until: Column) -> DataFrame:
-    """One row for the moment itself and one for the end of each window (at the latest ``until``)."""
-    at = F.col(_TIME)
-    start = F.struct(at.alias("at"), F.lit(1).alias("here"), *[F.col(n).alias(f"{n}_{w}") for w in windows for n in names])
-    ends = [
-        F.struct(
-            F.least(at + F.make_dt_interval(secs=F.lit(seconds)), until).alias("at"),
-            F.lit(0).alias("here"),
-            *[(-F.col(n) if w == ended else F.lit(0).cast("long")).alias(f"{n}_{w}") for w in windows for n in names],
-        )
-        for ended, seconds in windows.items()
-    ]
-    return counted.select(key, F.explode(F.array(start, *ends)).alias("change")).select(key, "change.*")
+def _micros(time: Column) -> Column:
+    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+
+
+def _by_day(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Timed attempts of each key and day, with those of the day before (not ``own``) if there
+    are own ones."""
+    date = F.col(_TIME).cast("date")
+    sent = rows.where(F.col(key).isNotNull() & F.col(_TIME).isNotNull()).select(
+        key, _TIME, *columns, is_failed_attempt("status").alias("fails"), F.explode(F.array(date, F.date_add(date, 1))).alias("day")
+    )
+    here = sent.repartition(key, "day").withColumns({"own": date == F.col("day"), "at": _micros(F.col(_TIME))})
+    return here.withColumn("busy", F.max("own").over(Window.partitionBy(key, "day"))).where("busy").drop("busy")
+
+
+def _changes(members: dict[str, str], windows: dict[str, int]) -> Column:
+    """What an attempt changes: at its own time, at the end of each window, and when a member is
+    seen again before that."""
+    ends = {w: F.col("at") + F.lit(seconds * 1_000_000) for w, seconds in windows.items()}
+    none = F.lit(0)
+
+    def change(at: Column, own: Column, values: dict[str, Column]) -> Column:
+        names = [f"{n}_{w}" for w in windows for n in ("attempts", "fails", *members)]
+        return F.struct(at.alias("at"), own.alias("own"), *[values.get(n, none).cast("int").alias(n) for n in names])
+
+    has = {n: F.col(member).isNotNull().cast("int") for n, member in members.items()}
+    again = {(n, w): F.coalesce(F.col(f"again_{n}") < ends[w], F.lit(False)).cast("int") for n in members for w in windows}
+    start = {f"{n}_{w}": c for w in windows for n, c in {"attempts": F.lit(1), "fails": F.col("fails"), **has}.items()}
+    changes = [change(F.col("at"), F.col("own"), start)]
+    for w, end in ends.items():
+        left = {f"{n}_{w}": -has[n] * (1 - again[n, w]) for n in members}
+        changes.append(change(end, F.lit(False), {f"attempts_{w}": F.lit(-1), f"fails_{w}": -F.col("fails"), **left}))
+    for n in members:
+        changes.append(change(F.col(f"again_{n}"), F.lit(False), {f"{n}_{w}": -has[n] * again[n, w] for w in windows}))
+    return F.array(*changes)
 
 
 def sliding_counts(
-    rows: DataFrame, key: str, members: dict[str, str], windows: dict[str, int], with_moment: bool = True
+    rows: DataFrame,
+    key: str,
+    members: dict[str, str],
+    windows: dict[str, int],
+    with_moment: bool = True,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Per ``key`` and distinct ``timestamp_tr``: ``attempts``, ``fails`` and distinct members
-    in the time before it, once for each window.
+    in the time before it, once for each window.  With ``keep``, each row has them beside these
+    columns of its own instead.
 
     ``members`` maps an output name to the column whose distinct non-null values it counts;
     ``windows`` maps a suffix to a length in seconds, a day at most.  With ``with_moment`` the
@@ -56,30 +74,21 @@ def sliding_counts(
     """
     if max(windows.values()) > 86_400:
         raise ValueError("windows are at most a day long")
-    timed = rows.where(F.col(key).isNotNull() & F.col(_TIME).isNotNull())
-    moments = timed.groupBy(key, _TIME).agg(
-        F.count(F.lit(1)).alias("attempts"), F.sum(is_failed_attempt("status")).alias("fails")
-    )
-    changes = _changes(moments, key, ["attempts", "fails"], windows, F.lit(None).cast("timestamp_ntz"))
+    keep = keep or []
+    attempts = _by_day(rows, key, list(dict.fromkeys([*members.values(), *keep])))
     for name, member in members.items():
-        present = _seen_again(timed, key, member).groupBy(key, _TIME, "again").agg(F.count(F.lit(1)).alias(name))
-        changes = changes.unionByName(_changes(present, key, [name], windows, F.col("again")), allowMissingColumns=True)
-    totals = [f"{n}_{w}" for w in windows for n in ("attempts", "fails", *members)]
-    summed = changes.groupBy(key, "at").agg(
-        F.max("here").alias("here"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals]
-    ).withColumn("day", F.col("at").cast("date"))
-
-    within = Window.partitionBy(key, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = summed.groupBy(key, "day").agg(*[F.sum(c).alias(c) for c in totals])
-    carried = days.select(key, "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"before_{c}") for c in totals])
-    own = (lambda c: F.lit(0)) if with_moment else F.col
-    running = summed.select(key, "day", "at", "here", *[(F.sum(c).over(within) - own(c)).alias(c) for c in totals])
-    return (
-        running.where("here = 1")
-        .join(carried, [key, "day"])
-        .select(key, F.col("at").alias(_TIME), *[(F.col(c) + F.col(f"before_{c}")).alias(c) for c in totals])
+        order = Window.partitionBy(key, "day", member).orderBy("at")
+        attempts = attempts.withColumn(f"again_{name}", F.lead("at").over(order))
+    changes = attempts.select(key, "day", _TIME, *keep, F.explode(_changes(members, windows)).alias("change")).select(
+        key, "day", _TIME, *keep, "change.*"
     )
+    # Later changes, and members that are not seen again, concern no attempt of this day.
+    changes = changes.where(F.col("at") < _micros(F.date_add("day", 1).cast("timestamp_ntz")))
+    until = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, 0 if with_moment else -1)
+    totals = [f"{n}_{w}" for w in windows for n in ("attempts", "fails", *members)]
+    counts = changes.select(key, "day", _TIME, *keep, "own", *[F.coalesce(F.sum(c).over(until), F.lit(0)).alias(c) for c in totals])
+    counts = counts.where("own").drop("own")
+    return (counts if keep else counts.distinct()).drop("day")
 
 
 def card_velocity(transactions: DataFrame) -> DataFrame:
