@@ -102,8 +102,9 @@ def user_velocity(transactions: DataFrame) -> DataFrame:
     """Each attempt with its user's attempts and distinct cards in the ten minutes and the day
     before it; null without a user or a time."""
     counts = sliding_counts(
-        transactions, "id_user", {"cards": "card_mask_hash"}, {"10m": 600, "24h": 86_400}, with_moment=False
+        transactions, "id_user", {"cards": "card_mask_hash"}, {"10m": 600, "24h": 86_400}, with_moment=False, keep=["id_tr"]
     )
-    return transactions.select("id_tr", "id_user", _TIME).join(counts, ["id_user", _TIME], "left").select(
-        "id_tr", "id_user", _TIME, "attempts_10m", "cards_10m", "attempts_24h", "cards_24h"
+    uncounted = transactions.where(F.col("id_user").isNull() | F.col(_TIME).isNull())
+    return counts.select("id_tr", "id_user", _TIME, "attempts_10m", "cards_10m", "attempts_24h", "cards_24h").unionByName(
+        uncounted.select("id_tr", "id_user", _TIME), allowMissingColumns=True
     )
