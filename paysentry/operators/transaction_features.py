@@ -13,6 +13,9 @@ the history is computed as a two-level scan:
    into exclusive prefix sums per user with a second window, then joined back on the
    chunk key and added.
 
+Only the busiest users are cut by time; all attempts of any other user are one chunk, which
+keeps the table of chunks small.
+
 Both shuffles are keyed by (user, chunk), so a heavy user is spread over as many tasks
 as it has chunks.  User-level values (the user's mean amount and the user's own
 columns) ride along on the chunk table, so no row-level join on ``id_user`` alone is
@@ -42,7 +45,7 @@ from paysentry.functions.columns import (
     seconds_between,
     unicode_digit_count,
 )
-from paysentry.operators.skew import salted_lookup
+from paysentry.operators.skew import hot_keys, salted_lookup
 from paysentry.sources.tables import TRANSACTION_COLUMNS
 
 HISTORY_COLUMNS = [
@@ -182,20 +185,33 @@ def attempt_history(
     transactions: DataFrame,
     users: DataFrame | None = None,
     bucket_seconds: int = 60,
+    cards: DataFrame | None = None,
 ) -> DataFrame:
     """Attempts with the four history features and the user's mean amount.
 
     Ordering within a user: time ascending with missing times last, then ``id_tr``.
     Rows without a user get -1 for the gap and null for the other history values.
-    When ``users`` is given, its attribute columns are attached (null for unknown users).
+    When ``users`` is given, its attribute columns are attached (null for unknown users), and
+    with ``cards``, its value for the attempt's card.  Cards come first, while rows are narrow.
 
-    Output: the input columns, the four ``HISTORY_COLUMNS``, ``user_mean_amount`` and,
+    Output: the input columns, that of ``cards``, the four ``HISTORY_COLUMNS``, ``user_mean_amount`` and,
     with ``users``, the ``USER_ATTRIBUTE_COLUMNS``.
     """
-    src_cols = transactions.columns
-    data = with_chunks(transactions, bucket_seconds)
+    # At most a few hundred ids.  Both uses of the chunks must see the same ones.
+    busy = [r["id_user"] for r in hot_keys(transactions, "id_user").collect()]
+
+    def in_chunks(df: DataFrame) -> DataFrame:
+        cut = F.col("id_user").isin(busy)
+        chunked = with_chunks(df, bucket_seconds)
+        return chunked.withColumns(
+            {"_c_untimed": F.col("_c_untimed") & cut, "_c_bucket": F.when(cut, F.col("_c_bucket")).otherwise(F.lit(0))}
+        )
+
+    before = history_before_chunks(chunk_totals(in_chunks(transactions.where(F.col("id_user").isNotNull()))))
+    rows = transactions if cards is None else salted_lookup(transactions, cards, "card_mask_hash", "left")
+    src_cols = rows.columns
+    data = in_chunks(rows)
     keyed = data.where(F.col("id_user").isNotNull())
-    before = history_before_chunks(chunk_totals(keyed))
     user_cols: list[str] = []
     if users is not None:
         user_cols = USER_ATTRIBUTE_COLUMNS
@@ -294,9 +310,7 @@ def transaction_feature_table(
     users: DataFrame, transactions: DataFrame, split: str, bucket_seconds: int = 60
 ) -> DataFrame:
     """Every attempt of one split with its user's columns and the twenty features."""
-    hist = attempt_history(transactions, users, bucket_seconds)
-    cards = users_per_card(transactions)
-    df = salted_lookup(hist, cards, "card_mask_hash", "left")
+    df = attempt_history(transactions, users, bucket_seconds, users_per_card(transactions))
     df = df.withColumn("amount", nan_to_null("amount"))
     df = fill_unknown_text(df)
     df = df.select(
