@@ -1,10 +1,12 @@
-"""Features of attempts are right for busy and for other users."""
+"""Features of attempts and their export: right for busy and other users, without needless work."""
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 from paysentry.operators.transaction_features import HISTORY_COLUMNS, attempt_history, users_per_card
+from paysentry.sources import csv
 from paysentry.sources.tables import TRANSACTIONS_SCHEMA
 
 
@@ -26,3 +28,18 @@ def test_history_of_busy_and_other_users_with_card_counts(spark):
         earlier.append(r)
     found = attempt_history(attempts, cards=users_per_card(attempts)).select("id_tr", *HISTORY_COLUMNS, "users_per_card")
     assert {r[0]: tuple(r)[1:] for r in found.collect()} == expected
+
+
+def test_rows_of_an_export_are_numbered_without_a_shuffle_of_them(spark, scratch_dir, capsys):
+    table = spark.range(100).selectExpr("id", "cast(id as string) as text")
+    path = os.path.join(scratch_dir, "numbered")
+    csv.write_csv(table.orderBy("id"), path)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = csv.read_csv_numbered(spark, path, table.schema)
+        numbered.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted((r["row_no"], r["id"]) for r in numbered.collect()) == [(i + 1, i) for i in range(100)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
