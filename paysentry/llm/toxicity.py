@@ -50,7 +50,7 @@ def words_of(text: str) -> Counter[str]:
 def _letters(words: list[str]) -> np.ndarray:
     """The words' letters as numbers, each word marked at its start and followed by zeros.
     Letters beyond the first 4,096 code points share a number."""
-    plain = ("^" + _NOT_LETTERS.sub("", word) for word in words)
+    plain = ("^" + (word if word.isalpha() else _NOT_LETTERS.sub("", word)) for word in words)
     codes = np.frombuffer("\0\0\0\0\0\0".join([*plain, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     return np.minimum(codes, (1 << _BITS) - 1).astype(np.uint64)
 
@@ -116,8 +116,12 @@ class SubsequenceKernel:
         holder, row, weight = map(np.concatenate, zip(*hits, strict=True))
         # Most words share too few triples to come near any landmark, and need no row of sums.
         most = np.bincount(holder, weight * self._peak[row], len(words))
-        close = most[holder] >= floor
-        np.add.at(out, holder[close], weight[close, None] * self._values[row[close]])
+        close = np.flatnonzero(most[holder] >= floor)
+        close = close[np.argsort(holder[close], kind="stable")]
+        if len(close):
+            word = holder[close]
+            starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            out[word[starts]] = np.add.reduceat(weight[close, None] * self._values[row[close]], starts)
         return out
 
 
@@ -198,35 +202,46 @@ class _WordValues:
 
     def __init__(self, kernel: SubsequenceKernel, floor: float = 0.3):
         self._kernel, self._floor = kernel, floor
+        self._forget()
+
+    def _forget(self) -> None:
         self._seen: set[str] = set()
-        self._close: dict[str, np.ndarray] = {}
+        #: The places of close words in the two tables below.
+        self._close: dict[str, int] = {}
+        self._values = np.zeros((0, self._kernel.size), np.float32)
+        self._likeness = np.zeros(0)
 
     def features(self, texts: list[Mapping[str, int]]) -> np.ndarray:
         """For every document its largest value for each landmark, then its sum of values and
         its number of words close to any landmark, both in relation to its number of words;
         low values count as none."""
         new = list(set().union(*texts) - self._seen)
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
+        for start in range(0, len(new), 4_000):
+            part = new[start : start + 4_000]
             values = self._kernel.values(part, floor=self._floor)
             values[values < self._floor * self._kernel.own] = 0
-            for i in np.flatnonzero(values.any(axis=1)):
-                self._close[part[i]] = np.minimum(values[i], 2 * self._kernel.own)
+            close = np.flatnonzero(values.any(axis=1))
+            values = np.minimum(values[close], 2 * self._kernel.own)
+            self._close.update((part[i], place) for place, i in enumerate(close, len(self._close)))
+            self._values = np.concatenate([self._values, values])
+            # The power makes half a likeness count for little, however often it occurs.
+            likeness = np.minimum((values / self._kernel.own).max(axis=1, initial=0), 1.0) ** 8
+            self._likeness = np.concatenate([self._likeness, likeness])
         self._seen.update(new)
         out, hits = np.zeros((len(texts), 2, self._kernel.size)), np.zeros(len(texts))
-        for i, (row, words) in enumerate(zip(out, texts, strict=True)):
-            for word in words.keys() & self._close.keys():
-                value = self._close[word]
-                np.maximum(row[0], value, out=row[0])
-                row[1] += words[word] * value
-                # The power makes half a likeness count for little, however often it occurs.
-                hits[i] += words[word] * min((value / self._kernel.own).max(), 1.0) ** 8
-            share = 50 / (50 + sum(words.values()))
-            row[1] *= share
-            hits[i] *= 3 * share
+        found = [words.keys() & self._close.keys() for words in texts]
+        holds = np.flatnonzero([len(close) for close in found])
+        if len(holds):
+            starts = np.cumsum([0, *(len(found[i]) for i in holds[:-1])])
+            place = np.array([self._close[word] for close in found for word in close])
+            times = np.array([words[word] for words, close in zip(texts, found, strict=True) for word in close], float)
+            share = np.array([50 / (50 + sum(texts[i].values())) for i in holds])
+            values = self._values[place]
+            out[holds, 0] = np.maximum.reduceat(values, starts)
+            out[holds, 1] = np.add.reduceat(times[:, None] * values, starts) * share[:, None]
+            hits[holds] = np.add.reduceat(times * self._likeness[place], starts) * 3 * share
         if len(self._seen) > _KNOWN_WORDS:
-            self._seen.clear()
-            self._close.clear()
+            self._forget()
         return np.c_[(out @ self._kernel.root).reshape(len(texts), -1), hits]
 
 
