@@ -46,6 +46,8 @@ _BAND = 4
 _FINEST = 1 << 16
 #: 64-bit words of a parity sketch.
 _SKETCH = 16
+#: Counters of the shingles of a set that fills its sketch.
+_BINS = 512
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: int = 80, width: int = 5) -> DataFrame:
@@ -156,7 +158,7 @@ def _profiles(width: int) -> Callable:
                 odd = np.bincount((x >> np.uint64(54)).astype(np.int64), minlength=64 * _SKETCH).astype(np.uint8) & 1
                 sketch.append(np.packbits(odd).view(np.uint64))
                 many = len(x) >= 64 * _SKETCH
-                spread.append(np.bincount((x >> np.uint64(55)).astype(np.int64), minlength=512).clip(max=127) if many else None)
+                spread.append(np.bincount((x >> np.uint64(55)).astype(np.int64), minlength=_BINS).clip(max=127) if many else None)
                 out[i] = len(x), x.sum(dtype=np.uint64), mix(x ^ np.uint64(width)).sum(dtype=np.uint64)
             columns = [pa.array(np.ascontiguousarray(out[:, k]).view(np.int64)) for k in range(3)]
             none = pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.int64())
@@ -321,7 +323,7 @@ def _apart(pairs: DataFrame, label: DataFrame) -> DataFrame:
 def _unsettled_pairs(scratch: Scratch, shared: DataFrame, label: DataFrame, brief: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
     """Pairs under a common key that the links so far leave in different components, and the
     documents under keys with too many for that.  A key of a few documents gives all such pairs;
-    from a key of more only those that sizes and sketches allow leave the task."""
+    from a key of more only those that sizes, sketches and counts allow leave the task."""
     placed = scratch.save(_placed(shared.select("key", "doc_id"), label))
     groups = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("size"))
     mixed = scratch.save(placed.join(groups.where("x < y").select("key", "size"), "key"))
@@ -330,24 +332,39 @@ def _unsettled_pairs(scratch: Scratch, shared: DataFrame, label: DataFrame, brie
         (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
     )
 
+    more = mixed.where((F.col("size") > FEW) & (F.col("size") <= CROWD)).join(brief, "doc_id")
+    pairs = few.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).unionByName(
+        more.groupBy("key").applyInArrow(_compared(threshold), "a long, b long")
+    )
+    return pairs.distinct(), mixed.where(F.col("size") > CROWD).select("doc_id").distinct()
+
+
+def _compared(threshold: int) -> Callable:
+    """All pairs of a group in different components that may be similar.  The sketches of large sets
+    are full and tell little, so these are also compared by their counts."""
+
     def compare(group: pa.Table) -> pa.Table:
         ids, component, n = (group[c].to_numpy() for c in ("doc_id", "component", "n"))
         sketch = group["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
-        found = []
+        large = group["counts"].is_valid().to_numpy()
+        counts = group["counts"].combine_chunks().flatten().to_numpy().reshape(-1, _BINS)
+        row = np.cumsum(large) - 1
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for i in range(len(ids) - 1):
-            apart = np.bitwise_count(sketch[i] ^ sketch[i + 1 :]).sum(axis=1, dtype=np.int64)
             both = n[i] + n[i + 1 :]
-            near = ((100 + threshold) * apart <= (100 - threshold) * both) & (component[i] != component[i + 1 :])
-            near &= 100 * np.minimum(n[i], n[i + 1 :]) >= threshold * np.maximum(n[i], n[i + 1 :])
-            other = ids[i + 1 :][near]
+            near = (component[i] != component[i + 1 :]) & (100 * np.minimum(n[i], n[i + 1 :]) >= threshold * np.maximum(n[i], n[i + 1 :]))
+            other = i + 1 + np.flatnonzero(near)
+            limit = (100 - threshold) * both[near]
+            apart = np.bitwise_count(sketch[i] ^ sketch[other]).sum(axis=1, dtype=np.int64)
+            if large[i]:
+                counted = large[other]
+                gaps = np.abs(counts[row[other[counted]]].astype(np.int16) - counts[row[i]]).sum(axis=1, dtype=np.int64)
+                apart[counted] = np.maximum(apart[counted], gaps)
+            other = ids[other[(100 + threshold) * apart <= limit]]
             found.append((np.minimum(ids[i], other), np.maximum(ids[i], other)))
         return pa.table({"a": np.concatenate([x for x, _ in found]), "b": np.concatenate([y for _, y in found])})
 
-    more = mixed.where((F.col("size") > FEW) & (F.col("size") <= CROWD)).join(brief.select("doc_id", "n", "sketch"), "doc_id")
-    pairs = few.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).unionByName(
-        more.groupBy("key").applyInArrow(compare, "a long, b long")
-    )
-    return pairs.distinct(), mixed.where(F.col("size") > CROWD).select("doc_id").distinct()
+    return compare
 
 
 def _placed(rows: DataFrame, label: DataFrame) -> DataFrame:

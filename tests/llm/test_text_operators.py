@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -93,6 +94,20 @@ def test_near_duplicates_among_shared_passages(spark, monkeypatch, few, crowd):
     assert 50 < len(set(want)) < 450
 
 
+def test_only_pairs_that_may_be_similar_leave_a_group():
+    """Three made-up sets of 5,000 shingles: two share nine tenths, the third nothing.  All their
+    parity sketches are full."""
+    x = jaccard_join.mix(np.arange(1, 10_501, dtype=np.uint64))
+    sets = [x[:5000], x[500:5500], x[5500:]]
+    odd = [np.bincount((s >> np.uint64(54)).astype(int), minlength=1024).astype(np.uint8) & 1 for s in sets]
+    group = {
+        "doc_id": [3, 1, 2], "component": [3, 1, 2], "n": [5000] * 3,
+        "sketch": [np.packbits(bits).view(np.int64) for bits in odd],
+        "counts": pa.array([np.bincount((s >> np.uint64(55)).astype(int), minlength=512) for s in sets], pa.list_(pa.int8())),
+    }
+    assert jaccard_join._compared(80)(pa.table(group)).to_pylist() == [{"a": 1, "b": 3}]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = _frame(spark, ODD_TEXTS)
     docs = docs.unionByName(docs).unionByName(docs.limit(5).withColumn("doc_id", F.lit(None).cast("long")))
