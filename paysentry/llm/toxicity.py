@@ -209,7 +209,7 @@ class _WordValues:
         #: The places of close words in the two tables below.
         self._close: dict[str, int] = {}
         self._values = np.zeros((0, self._kernel.size), np.float32)
-        self._likeness = np.zeros(0)
+        self._likeness = np.zeros(0, np.float32)
 
     def features(self, texts: list[Mapping[str, int]]) -> np.ndarray:
         """For every document its largest value for each landmark, then its sum of values and
@@ -234,12 +234,12 @@ class _WordValues:
         if len(holds):
             starts = np.cumsum([0, *(len(found[i]) for i in holds[:-1])])
             place = np.array([self._close[word] for close in found for word in close])
-            times = np.array([words[word] for words, close in zip(texts, found, strict=True) for word in close], float)
+            times = np.array([words[word] for words, close in zip(texts, found, strict=True) for word in close], np.float32)
             share = np.array([50 / (50 + sum(texts[i].values())) for i in holds])
             values = self._values[place]
             out[holds, 0] = np.maximum.reduceat(values, starts)
-            out[holds, 1] = np.add.reduceat(times[:, None] * values, starts) * share[:, None]
-            hits[holds] = np.add.reduceat(times * self._likeness[place], starts) * 3 * share
+            out[holds, 1] = np.add.reduceat(times[:, None] * values, starts, dtype=float) * share[:, None]
+            hits[holds] = np.add.reduceat(times * self._likeness[place], starts, dtype=float) * 3 * share
         if len(self._seen) > _KNOWN_WORDS:
             self._forget()
         return np.c_[(out @ self._kernel.root).reshape(len(texts), -1), hits]
