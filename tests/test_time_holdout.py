@@ -24,7 +24,7 @@ FEW = BoostingParams(max_rounds=4, first_rounds=4, patience=2)
 @pytest.fixture
 def data_dir(sf0001, tmp_path):
     for table in ("train_users", "train_transactions", "transaction_feed"):
-        shutil.copy(os.path.join(sf0001, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+        shutil.copyfile(os.path.join(sf0001, f"{table}.parquet"), tmp_path / f"{table}.parquet")
     return str(tmp_path)
 
 
